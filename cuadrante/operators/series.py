@@ -25,8 +25,9 @@ def _w(keys: Sequence[str], ds: str):
 
 def to_series(df: DataFrame, ts: str, keys: Sequence[str] = (), ds: str = "fecha",
               y: str = "n") -> DataFrame:
-    """Rows per (keys, day of ``ts``); days without rows are absent."""
-    return (df.groupBy(*keys, F.to_date(F.col(ts)).alias(ds))
+    """Rows per (keys, day of ``ts``); days without rows are absent and rows
+    with no date are not a day."""
+    return (df.filter(F.col(ts).isNotNull()).groupBy(*keys, F.to_date(F.col(ts)).alias(ds))
               .agg(F.count(F.lit(1)).alias(y)))
 
 
