@@ -58,15 +58,19 @@ def rank_global(df: DataFrame, tie_cols: Sequence[str], order: Sequence[Column],
     """Row number (and optionally the running sum of ``value``) in ``order``,
     within each key, without moving all rows to one task.
 
-    Rows are range-partitioned on (keys, order); each range computes local
-    positions and sums, the per-range totals (one row per range and key) are
-    turned into offsets, and the offsets are added back.  Every task sees one
-    range, so a ranking over millions of distinct values stays parallel.
+    Rows are range-partitioned on (keys, order) and that layout is
+    checkpointed, so every later reader sees the same ranges; each range
+    computes local positions and sums, the per-range totals (one row per
+    range and key) become offsets, and the offsets are added back.  Every
+    task sees one range, so a ranking over millions of distinct values stays
+    parallel.  ``order`` must be a total order within each key.
     """
+    from cuadrante.session import cut_lineage
+
     spark = df.sparkSession
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(k).asc_nulls_last() for k in keys] + list(order)
-    ranged = df.repartitionByRange(nparts, *sort_cols).withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(nparts, *sort_cols).withColumn("_pid", F.spark_partition_id()))
     local_w = Window.partitionBy("_pid", *keys).orderBy(*order)
     aggs = [F.count(F.lit(1)).alias("_cnt")]
     cols = [F.row_number().over(local_w).alias("_lrn")]
@@ -79,10 +83,12 @@ def rank_global(df: DataFrame, tie_cols: Sequence[str], order: Sequence[Column],
     offs = [F.coalesce(F.sum("_cnt").over(ow), F.lit(0)).alias("_ocnt")]
     if value is not None:
         offs.append(F.coalesce(F.sum("_sum").over(ow), F.lit(0)).alias("_osum"))
-    offsets = totals.select("_pid", *keys, *offs)
-    out = ranked_cols.join(F.broadcast(offsets) if not keys else offsets, ["_pid", *keys], "left")
+    offsets = totals.select(F.col("_pid").alias("_opid"), *[F.col(k).alias(f"_ok_{k}") for k in keys], *offs)
+    cond = [ranked_cols["_pid"] == offsets["_opid"]] + [
+        ranked_cols[k].eqNullSafe(offsets[f"_ok_{k}"]) for k in keys]
+    out = ranked_cols.join(offsets, cond, "left")
     out = out.withColumn(rank, (F.col("_lrn") + F.col("_ocnt")).cast("int"))
-    drop = ["_pid", "_lrn", "_ocnt"]
+    drop = ["_pid", "_opid", "_lrn", "_ocnt", *[f"_ok_{k}" for k in keys]]
     if value is not None:
         out = out.withColumn(cumulative, F.col("_lcum") + F.col("_osum"))
         drop += ["_lcum", "_osum"]
