@@ -19,7 +19,11 @@ from cuadrante.sources.tables import load_table
 
 LABEL = "delito"
 ENCODED = ("delito", "categoria_delito", "alcaldia_hecho", "fiscalia")
-TRAIN = F.col("split") == "entrenamiento"
+
+
+def _train():
+    """Rows of the training split."""
+    return F.col("split") == "entrenamiento"
 
 # Model inputs of the incident feature table, in order: 11 calendar,
 # 3 geographic, 3 hour and 3 encoded categories.
@@ -100,7 +104,7 @@ def hash_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_scale_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates standardised with training-split statistics only."""
     df = FE.random_split(_usable(spark, data_dir).select("id_carpeta", "latitud", "longitud"), "id_carpeta")
-    return FE.standardize(df, ["latitud", "longitud"], suffix="_z", ddof=0, fit_filter=TRAIN).select(
+    return FE.standardize(df, ["latitud", "longitud"], suffix="_z", ddof=0, fit_filter=_train()).select(
         "id_carpeta", "split", "latitud_z", "longitud_z")
 
 
@@ -124,7 +128,7 @@ def incident_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split feature table: 20 features standardised with training-split
     statistics (population deviation), the crime type and its code."""
     raw = raw_incident_features(spark, data_dir)
-    scaled = FE.standardize(raw, FEATURES, suffix="_z", ddof=0, fit_filter=TRAIN)
+    scaled = FE.standardize(raw, FEATURES, suffix="_z", ddof=0, fit_filter=_train())
     return scaled.select("id_carpeta", "split", "delito", "categoria_delito", "label",
                          *[F.col(f"{c}_z").alias(c) for c in FEATURES])
 
@@ -150,13 +154,13 @@ def target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed crime-type rates per borough and office value, fitted on
     training cases only: (columna, valor, clase, tasa, casos)."""
     df = FE.random_split(_usable(spark, data_dir), "id_carpeta")
-    return FE.target_encode(df, ["alcaldia_hecho", "fiscalia"], LABEL, TRAIN)
+    return FE.target_encode(df, ["alcaldia_hecho", "fiscalia"], LABEL, _train())
 
 
 def class_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training incidents resampled towards the median class size, one row
     per kept copy: (id_carpeta, delito, copia)."""
-    df = FE.random_split(_usable(spark, data_dir), "id_carpeta").filter(TRAIN)
+    df = FE.random_split(_usable(spark, data_dir), "id_carpeta").filter(_train())
     return FE.rebalance(df.select("id_carpeta", LABEL), LABEL, "id_carpeta")
 
 
