@@ -13,7 +13,7 @@ from cuadrante.functions.calendar import calendar_parts, cyclical, day_part, par
 from cuadrante.functions.numeric import ratio_label, split_hash
 from cuadrante.operators import features as FE
 from cuadrante.operators.spatial import density_grid as grid_counts, hotspots
-from cuadrante.session import scratch_path
+from cuadrante.session import cut_lineage, scratch_path
 from cuadrante.sources.files import load_dataset, save_dataset
 from cuadrante.sources.tables import load_table
 
@@ -108,29 +108,46 @@ def standard_scale_train(spark: SparkSession, data_dir: str) -> DataFrame:
         "id_carpeta", "split", "latitud_z", "longitud_z")
 
 
-def raw_incident_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable incidents with the split, the label and the 20 unscaled
-    features (nulls, such as unparsable hours, become 0)."""
-    df = FE.random_split(_usable(spark, data_dir), "id_carpeta")
-    feats = df.select("id_carpeta", "split", *ENCODED, "latitud", "longitud",
-                      *[c.alias(n) for n, c in FE.incident_feature_exprs().items()])
-    feats = FE.standardize(feats, ["latitud", "longitud"], suffix="_norm", ddof=1)
-    feats = FE.frequency_encode(feats, "alcaldia_hecho", name="densidad_alcaldia",
-                                norm="densidad_alcaldia_norm")
-    codes = FE.label_dictionary(feats, list(ENCODED))
+def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable incidents with split, crime type, its code ``label`` and the 20
+    features standardised on the training split (population deviation).
+
+    Fitted pieces (coordinate statistics, borough sizes, code dictionaries,
+    scaling statistics) are small tables checkpointed to the shared folder
+    and broadcast back, so the feature rows are one map over the scan."""
+    df = FE.random_split(FE.usable(load_table(spark, data_dir, "carpetas")), "id_carpeta")
+    base = df.select("id_carpeta", "split", *ENCODED, "latitud", "longitud",
+                     *[c.alias(n) for n, c in FE.incident_feature_exprs().items()])
+    coord = cut_lineage(base.agg(*[F.avg(c).alias(f"_mu_{c}") for c in ("latitud", "longitud")],
+                                 *[F.stddev_samp(c).alias(f"_sd_{c}") for c in ("latitud", "longitud")]))
+    sizes = cut_lineage(base.filter(F.col("alcaldia_hecho").isNotNull()).groupBy("alcaldia_hecho")
+                            .agg(F.count(F.lit(1)).alias("densidad_alcaldia")))
+    size_b = sizes.agg(F.min("densidad_alcaldia").alias("_dlo"), F.max("densidad_alcaldia").alias("_dhi"))
+    codes = cut_lineage(FE.label_dictionary(base, list(ENCODED)))
+    feats = base.crossJoin(F.broadcast(coord)).join(F.broadcast(sizes), "alcaldia_hecho", "left") \
+                .crossJoin(F.broadcast(size_b))
+    z = lambda c: F.when(F.col(f"_sd_{c}") == 0, 0.0).otherwise((F.col(c) - F.col(f"_mu_{c}")) / F.col(f"_sd_{c}"))
+    feats = feats.withColumns({
+        "latitud_norm": z("latitud"), "longitud_norm": z("longitud"),
+        "densidad_alcaldia_norm": F.when(F.col("densidad_alcaldia").isNull(), None)
+                                   .when(F.col("_dhi") == F.col("_dlo"), 0.0)
+                                   .otherwise((F.col("densidad_alcaldia") - F.col("_dlo")) / (F.col("_dhi") - F.col("_dlo")))})
     feats = FE.apply_codes(feats, codes, list(ENCODED))
-    return feats.select("id_carpeta", "split", "delito", "categoria_delito",
-                        F.col("delito_encoded").alias("label"),
-                        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
+    raw = feats.select("id_carpeta", "split", "delito", "categoria_delito", F.col("delito_encoded").alias("label"),
+                       *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
+    train = raw.filter(F.col("split") == "entrenamiento")
+    stats = cut_lineage(train.agg(*[F.avg(c).alias(f"_m_{c}") for c in FEATURES],
+                                  *[F.stddev_pop(c).alias(f"_s_{c}") for c in FEATURES]))
+    out = raw.crossJoin(F.broadcast(stats)).select(
+        "id_carpeta", "split", "delito", "categoria_delito", F.col("label").cast("double").alias("label"),
+        *[F.when(F.col(f"_s_{c}") == 0, 0.0).otherwise((F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).alias(c)
+          for c in FEATURES])
+    return out
 
 
 def incident_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The split feature table: 20 features standardised with training-split
-    statistics (population deviation), the crime type and its code."""
-    raw = raw_incident_features(spark, data_dir)
-    scaled = FE.standardize(raw, FEATURES, suffix="_z", ddof=0, fit_filter=_train())
-    return scaled.select("id_carpeta", "split", "delito", "categoria_delito", "label",
-                         *[F.col(f"{c}_z").alias(c) for c in FEATURES])
+    """The split feature table the classifiers and the anomaly model use."""
+    return training_table(spark, data_dir)
 
 
 def training_set_persist(spark: SparkSession, data_dir: str) -> DataFrame:
