@@ -367,3 +367,11 @@ SELECT metrica, valor_a, valor_b, 100.0 * (valor_b - valor_a) / abs(valor_a) AS
        WHEN l THEN 'peor pero más ligero' ELSE 'peor y más pesado' END AS veredicto
 FROM m, v
 """
+
+ANOMALY_SUMMARY_SQL = """
+WITH t AS (SELECT * FROM reconstrucciones WHERE split = 'prueba'),
+u AS (SELECT avg(error) + 2 * stddev_pop(error) AS umbral FROM t)
+SELECT any_value(umbral) AS umbral, count(*) FILTER (WHERE error > umbral) AS num_anomalias,
+  100.0 * count(*) FILTER (WHERE error > umbral) / count(*) AS porcentaje_anomalias, avg(error) AS error_medio
+FROM t, u
+"""

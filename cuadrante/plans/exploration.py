@@ -504,3 +504,10 @@ NUMERIC_DESCRIBE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS columna, count(x) AS n, avg(x) AS media, stddev_samp(x) AS desviacion, "
     f"min(x) AS minimo, max(x) AS maximo FROM (SELECT CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) "
     f"THEN CAST({c} AS DOUBLE) END AS x FROM carpetas)" for c in CARPETAS_NUMERIC)
+
+DUPLICATE_SUMMARY_SQL = (
+    "WITH g AS (SELECT count(*) AS veces FROM carpetas GROUP BY " + ", ".join(CARPETAS_COLUMNS) + "), "
+    "s AS (SELECT CAST(sum(veces) AS BIGINT) AS total, count(*) AS distintas, "
+    "CAST(sum(veces - 1) AS BIGINT) AS duplicadas FROM g) "
+    "SELECT total, distintas, duplicadas, 100.0 * duplicadas / total AS pct_duplicadas, "
+    "100.0 * distintas / total AS pct_unicas FROM s")
