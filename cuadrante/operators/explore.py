@@ -17,6 +17,15 @@ from cuadrante.operators.joins import keep_top
 from cuadrante.operators.ranking import frequency_order, top_k
 
 
+def count_table(df: DataFrame, cols: dict[str, "Column | str"]) -> DataFrame:
+    """Rows per combination of a few low-cardinality columns, aggregated in
+    one scan and checkpointed, so several summaries can be derived from the
+    small result without reading the source again."""
+    from cuadrante.session import cut_lineage
+    exprs = [(F.col(c) if isinstance(c, str) else c).alias(n) for n, c in cols.items()]
+    return cut_lineage(df.groupBy(*exprs).agg(F.count(F.lit(1)).alias("n")))
+
+
 def yearly_counts(df: DataFrame, ts: str, year: str = "anio") -> DataFrame:
     return df.groupBy(F.year(ts).alias(year)).agg(F.count(F.lit(1)).alias("n"))
 
@@ -70,17 +79,18 @@ def top_over_time(df: DataFrame, col: str, ts: str, k: int, name: str | None = N
 def top_crosstab(df: DataFrame, a: str, b: str, k: int = 10, a_name: str | None = None,
                  b_name: str | None = None, value: str = "casos") -> DataFrame:
     """Counts for every pair of the top-k values of ``a`` and of ``b``;
-    missing pairs are 0.  The grid is at most k×k rows."""
+    missing pairs are 0.  One scan: the (a, b) pair counts are aggregated
+    once, and both rankings and the grid (at most k×k rows) come from them."""
     a_name, b_name = a_name or a, b_name or b
-    top_a = top_k(df, a, k, keep_null=False).select(F.col(a).alias(a_name))
-    top_b = top_k(df, b, k, keep_null=False).select(F.col(b).alias(b_name))
-    kept = (df.select(F.col(a).alias(a_name), F.col(b).alias(b_name))
-              .join(F.broadcast(top_a), a_name, "left_semi")
-              .join(F.broadcast(top_b), b_name, "left_semi"))
-    counts = kept.groupBy(a_name, b_name).agg(F.count(F.lit(1)).alias(value))
+    pairs = count_table(df, {a_name: a, b_name: b})
+    def top(col):
+        per = pairs.filter(F.col(col).isNotNull()).groupBy(col).agg(F.sum("n").alias("_t"))
+        return per.orderBy(F.col("_t").desc(), F.col(col).asc()).limit(k).select(col)
+    top_a, top_b = top(a_name), top(b_name)
     grid = top_a.crossJoin(top_b)
-    return (grid.join(counts, [a_name, b_name], "left")
-                .select(a_name, b_name, F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value)))
+    kept = pairs.join(F.broadcast(top_a), a_name, "left_semi").join(F.broadcast(top_b), b_name, "left_semi")
+    return (grid.join(kept, [a_name, b_name], "left")
+                .select(a_name, b_name, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias(value)))
 
 
 def yearly_variability(df: DataFrame, ts: str) -> DataFrame:
@@ -161,16 +171,18 @@ def pareto_count(df: DataFrame, col: str, cutoff: float = 80.0) -> DataFrame:
 
 def kpi_summary(df: DataFrame, ts: str, place: str, kind: str) -> DataFrame:
     """Volume, year span, distinct places and kinds (null counts as one),
-    yearly, monthly and daily averages, mean and total growth."""
-    years = growth(yearly_counts(df, ts), "anio")
+    yearly, monthly and daily averages, mean and total growth.  One scan
+    feeds a (year, place, kind) count table."""
+    cube = count_table(df, {"anio": F.year(ts), "_p": place, "_k": kind})
+    years = growth(cube.groupBy("anio").agg(F.sum("n").alias("n")), "anio")
     ys = years.agg(
         F.sum("n").cast("bigint").alias("total_registros"),
         F.min("anio").cast("int").alias("anio_min"), F.max("anio").cast("int").alias("anio_max"),
         F.avg("n").alias("promedio_anual"), F.avg("crecimiento").alias("crecimiento_promedio"),
         F.min_by("n", "anio").alias("_first"), F.max_by("n", "anio").alias("_last"))
-    distinct = df.agg(
-        (F.count_distinct(place) + F.max(F.col(place).isNull().cast("int"))).cast("bigint").alias("alcaldias_unicas"),
-        (F.count_distinct(kind) + F.max(F.col(kind).isNull().cast("int"))).cast("bigint").alias("delitos_unicos"))
+    distinct = cube.agg(
+        (F.count_distinct("_p") + F.max(F.col("_p").isNull().cast("int"))).cast("bigint").alias("alcaldias_unicas"),
+        (F.count_distinct("_k") + F.max(F.col("_k").isNull().cast("int"))).cast("bigint").alias("delitos_unicos"))
     anios = (F.col("anio_max") - F.col("anio_min") + 1).cast("int")
     return ys.crossJoin(distinct).select(
         "total_registros", "anio_min", "anio_max", anios.alias("anios"),
@@ -182,24 +194,30 @@ def kpi_summary(df: DataFrame, ts: str, place: str, kind: str) -> DataFrame:
 
 def headline_insights(df: DataFrame, ts: str, place: str, kind: str,
                       cutoff: float = 80.0) -> DataFrame:
-    """One row of headline findings from yearly, monthly and value counts."""
-    rows = df.agg(F.count(F.lit(1)).alias("_rows"))
-    kinds = df.groupBy(kind).agg(F.count(F.lit(1)).alias("n"))
-    places = df.filter(F.col(place).isNotNull()).groupBy(place).agg(F.count(F.lit(1)).alias("n"))
+    """One row of headline findings.  One scan feeds a (kind, place, year,
+    month) count table; every ranking below reads that small table."""
+    from cuadrante.operators.ranking import pareto
+    cube = count_table(df, {"_k": kind, "_p": place, "anio": F.year(ts), "mes": F.month(ts)})
+    rows = cube.agg(F.sum("n").alias("_rows"))
+    kinds = cube.groupBy(F.col("_k").alias(kind)).agg(F.sum("n").alias("n"))
+    places = cube.filter(F.col("_p").isNotNull()).groupBy(F.col("_p").alias(place)).agg(F.sum("n").alias("n"))
     top_kind = kinds.orderBy(*frequency_order(kind)).limit(1).select(
-        F.col(kind).alias("delito_top"), F.col("n").alias("delito_top_n"))
+        F.col(kind).alias("delito_top"), F.col("n").cast("bigint").alias("delito_top_n"))
     top_place = places.orderBy(*frequency_order(place)).limit(1).select(
-        F.col(place).alias("alcaldia_top"), F.col("n").alias("alcaldia_top_n"))
-    years = yearly_counts(df, ts).agg(
+        F.col(place).alias("alcaldia_top"), F.col("n").cast("bigint").alias("alcaldia_top_n"))
+    years = cube.groupBy("anio").agg(F.sum("n").alias("n")).agg(
         pct_diff(F.max_by("n", "anio"), F.min_by("n", "anio")).alias("variacion_total"),
         argmax_value("anio", largest=True).cast("int").alias("anio_pico"),
         argmax_value("anio", largest=False).cast("int").alias("anio_valle"))
-    months = (df.groupBy(F.month(ts).alias("mes")).agg(F.count(F.lit(1)).alias("n"))
+    months = (cube.groupBy("mes").agg(F.sum("n").alias("n"))
                 .agg(argmax_value("mes", largest=True).alias("_mp"),
                      argmax_value("mes", largest=False).alias("_mv"))
                 .select(month_name("_mp").alias("mes_pico"), month_name("_mv").alias("mes_valle")))
-    p_place = pareto_count(df, place, cutoff).withColumnRenamed("pareto", "alcaldias_80")
-    p_kind = pareto_count(df, kind, cutoff).withColumnRenamed("pareto", "delitos_80")
+    def pareto_n(counts, col, name):
+        p = pareto_from_counts(counts, col, cutoff)
+        return p.agg(F.count_if(F.col("dentro")).cast("int").alias(name))
+    p_place = pareto_n(places, place, "alcaldias_80")
+    p_kind = pareto_n(kinds.filter(F.col(kind).isNotNull()), kind, "delitos_80")
     out = (top_kind.crossJoin(top_place).crossJoin(rows).crossJoin(years).crossJoin(months)
                    .crossJoin(p_place).crossJoin(p_kind))
     return out.select(
@@ -207,3 +225,12 @@ def headline_insights(df: DataFrame, ts: str, place: str, kind: str,
         "alcaldia_top", "alcaldia_top_n", pct("alcaldia_top_n", "_rows").alias("alcaldia_top_pct"),
         "variacion_total", "anio_pico", "anio_valle", "mes_pico", "mes_valle",
         "alcaldias_80", "delitos_80")
+
+
+def pareto_from_counts(counts: DataFrame, col: str, cutoff: float = 80.0) -> DataFrame:
+    """Pareto ranking of already counted values (column ``n``)."""
+    from cuadrante.operators.ranking import rank_global
+    total = counts.agg(F.sum("n").alias("_total"))
+    ranked = rank_global(counts, [col], frequency_order(col), value="n")
+    return ranked.crossJoin(total).withColumn(
+        "dentro", pct("acumulado", "_total") <= cutoff)

@@ -66,25 +66,26 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def completeness(df: DataFrame) -> DataFrame:
-    """Cells, null cells, completeness and uniqueness percentages."""
+    """Cells, null cells, completeness and uniqueness percentages.
+
+    One scan and one shuffle: rows are grouped into distinct rows with their
+    counts, and null cells are summed from the groups weighted by count."""
     cols = df.columns
-    nulls = sum((F.col(c).isNull().cast("bigint") for c in cols), F.lit(0).cast("bigint"))
-    per_row = df.select(nulls.alias("_nulls"),
-                        F.when(nulls > 0, F.lit(1)).alias("_any"),
-                        *[F.col(c).isNull().cast("int").alias(f"_c{i}") for i, c in enumerate(cols)])
-    stats = per_row.agg(F.count(F.lit(1)).alias("filas"), F.sum("_nulls").alias("celdas_nulas"),
-                        *[F.max(f"_c{i}").alias(f"_m{i}") for i in range(len(cols))])
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("filas_distintas"))
+    groups = duplicate_groups(df)
+    nulls = [F.sum(F.when(F.col(c).isNull(), F.col("veces")).otherwise(0)).alias(f"_c{i}") for i, c in enumerate(cols)]
+    stats = groups.agg(F.sum("veces").cast("bigint").alias("filas"), F.count(F.lit(1)).alias("filas_distintas"),
+                       *nulls)
     ncols = len(cols)
-    with_nulls = sum((F.coalesce(F.col(f"_m{i}"), F.lit(0)) for i in range(ncols)), F.lit(0))
-    return (stats.crossJoin(distinct).select(
-        "filas", F.lit(ncols).alias("columnas"),
-        (F.col("filas") * ncols).alias("celdas"),
-        F.coalesce(F.col("celdas_nulas"), F.lit(0)).cast("bigint").alias("celdas_nulas"),
-        (F.col("filas") * ncols - F.coalesce(F.col("celdas_nulas"), F.lit(0))).cast("bigint").alias("celdas_con_datos"),
-        (100 * (1 - F.try_divide(F.col("celdas_nulas").cast("double"), F.col("filas") * ncols))).alias("completitud"),
+    null_cells = sum((F.col(f"_c{i}") for i in range(ncols)), F.lit(0))
+    with_nulls = sum(((F.col(f"_c{i}") > 0).cast("int") for i in range(ncols)), F.lit(0))
+    return stats.select(
+        F.coalesce("filas", F.lit(0)).cast("bigint").alias("filas"), F.lit(ncols).alias("columnas"),
+        (F.coalesce("filas", F.lit(0)) * ncols).cast("bigint").alias("celdas"),
+        F.coalesce(null_cells, F.lit(0)).cast("bigint").alias("celdas_nulas"),
+        (F.coalesce("filas", F.lit(0)) * ncols - F.coalesce(null_cells, F.lit(0))).cast("bigint").alias("celdas_con_datos"),
+        (100 * (1 - F.try_divide(null_cells.cast("double"), F.col("filas") * ncols))).alias("completitud"),
         with_nulls.cast("int").alias("columnas_con_nulos"),
-        "filas_distintas", pct("filas_distintas", "filas").alias("unicidad")))
+        "filas_distintas", pct("filas_distintas", "filas").alias("unicidad"))
 
 
 def _null_safe_key(df: DataFrame) -> list:

@@ -34,12 +34,17 @@ def to_series(df: DataFrame, ts: str, keys: Sequence[str] = (), ds: str = "fecha
 def fill_gaps(series: DataFrame, keys: Sequence[str] = (), ds: str = "fecha",
               y: str = "n") -> DataFrame:
     """One row for every day from each key's first to last day; absent days
-    get 0.  The calendar is generated per key by ``sequence`` and joined back
-    on (keys, day)."""
-    bounds = series.groupBy(*keys).agg(F.min(ds).alias("_lo"), F.max(ds).alias("_hi"))
-    days = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias(ds))
-    return (days.join(series, [*keys, ds], "left")
-                .select(*keys, ds, F.coalesce(F.col(y), F.lit(0)).cast("bigint").alias(y)))
+    get 0.  Each present day emits itself and the empty days up to the next
+    present day (``lead`` over the key's aggregated days), so the counts are
+    computed once and no calendar table is joined back."""
+    w = Window.partitionBy(*keys).orderBy(ds) if keys else Window.orderBy(ds)
+    nxt = F.lead(ds).over(w)
+    upto = F.coalesce(F.date_sub(nxt, 1), F.col(ds))
+    spans = series.select(*keys, ds, y, upto.alias("_upto"))
+    days = spans.select(*keys, F.col(ds).alias("_d0"), y,
+                        F.explode(F.sequence(F.col(ds), F.col("_upto"), F.expr("INTERVAL 1 DAY"))).alias(ds))
+    return days.select(*keys, ds, F.when(F.col(ds) == F.col("_d0"), F.col(y)).otherwise(F.lit(0))
+                       .cast("bigint").alias(y))
 
 
 def add_lags(series: DataFrame, keys: Sequence[str] = (), ds: str = "fecha", y: str = "n",

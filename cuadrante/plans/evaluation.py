@@ -29,7 +29,10 @@ def scored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate-class rows with repeated rows counted once."""
-    return load_table(spark, data_dir, "puntajes").dropDuplicates(["modelo", "id_carpeta", "clase"])
+    # Hashing on the case first lets the de-duplication, the per-case
+    # window and the per-case grouping share one shuffle.
+    return (load_table(spark, data_dir, "puntajes").repartition("modelo", "id_carpeta")
+            .dropDuplicates(["modelo", "id_carpeta", "clase"]))
 
 
 def cases(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:

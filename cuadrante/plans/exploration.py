@@ -136,15 +136,18 @@ def top_kind_place_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_k_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top 16 boroughs, 20 crime types and 15 categories with shares."""
-    df = _carpetas(spark, data_dir)
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    """Top 16 boroughs, 20 crime types and 15 categories with shares, all
+    ranked from one (borough, kind, category) count table."""
+    from pyspark.sql import Window
+    cube = explore.count_table(_carpetas(spark, data_dir),
+                               {PLACE: PLACE, KIND: KIND, "categoria_delito": "categoria_delito"})
+    total = cube.agg(F.sum("n").alias("_total"))
     parts = []
     for col, k in ((PLACE, 16), (KIND, 20), ("categoria_delito", 15)):
-        top = ranking.top_k(df, col, k).select(F.lit(col).alias("columna"), F.col(col).alias("valor"), "n")
-        parts.append(top)
+        counts = cube.groupBy(col).agg(F.sum("n").cast("bigint").alias("n"))
+        top = counts.orderBy(*ranking.frequency_order(col)).limit(k)
+        parts.append(top.select(F.lit(col).alias("columna"), F.col(col).alias("valor"), "n"))
     allk = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    from pyspark.sql import Window
     w = Window.partitionBy("columna").orderBy(F.col("n").desc(), F.col("valor").asc_nulls_last())
     return (allk.crossJoin(total)
                 .select("columna", F.row_number().over(w).cast("int").alias("rango"), "valor", "n",
@@ -157,12 +160,16 @@ def top_k_with_other(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pareto_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative shares by borough and by crime type, 80% marks."""
-    df = _carpetas(spark, data_dir)
+    """Cumulative shares by borough and by crime type, 80% marks, both from
+    one (borough, kind) count table."""
+    cube = explore.count_table(_carpetas(spark, data_dir), {PLACE: PLACE, KIND: KIND})
     out = None
     for col in (PLACE, KIND):
-        p = ranking.pareto(df, col).select(F.lit(col).alias("columna"), "rango", "valor", "n",
-                                           "acumulado", "pct_acumulado", F.col("dentro").alias("dentro_80"))
+        counts = cube.filter(F.col(col).isNotNull()).groupBy(col).agg(F.sum("n").cast("bigint").alias("n"))
+        p = explore.pareto_from_counts(counts, col).select(
+            F.lit(col).alias("columna"), "rango", F.col(col).alias("valor"), "n",
+            F.col("acumulado").cast("bigint").alias("acumulado"),
+            (F.col("acumulado") * 100.0 / F.col("_total")).alias("pct_acumulado"), F.col("dentro").alias("dentro_80"))
         out = p if out is None else out.unionByName(p)
     return out
 
