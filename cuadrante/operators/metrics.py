@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadrante.functions.numeric import pct, pct_diff
+from cuadrante.operators.joins import bounded_broadcast
 from cuadrante.operators.ranking import rank_global, top_k_per_group
 
 
@@ -75,7 +76,7 @@ def density_curve(df: DataFrame, col: str, points: int = 200, by: Sequence[str]
     grid = stats.select(*by, "_n", "_h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("punto"),
                         "_a", "_b")
     grid = grid.withColumn("x", F.col("_a") + F.col("punto") * (F.col("_b") - F.col("_a")) / (points - 1))
-    pts = F.broadcast(grid.select(*by, "punto", "x", "_h", "_n"))
+    pts = bounded_broadcast(grid.select(*by, "punto", "x", "_h", "_n"))
     values = df.select(*by, F.col(col).alias("_r"))
     contrib = values.join(pts, list(by)) if by else values.crossJoin(pts)
     k = F.exp(-F.pow(F.col("x") - F.col("_r"), 2) / (2 * F.col("_h") * F.col("_h")))
@@ -138,7 +139,7 @@ def class_report(cases: DataFrame, by: Sequence[str], k: int = 10, true_col: str
                  pred: str = "clase_pred") -> DataFrame:
     """Precision, recall, F1 and support per class on cases of the k most
     frequent true classes, plus macro and weighted averages."""
-    kept = cases.join(top_true_classes(cases, by, k, true_col), [*by, true_col], "left_semi")
+    kept = cases.join(bounded_broadcast(top_true_classes(cases, by, k, true_col)), [*by, true_col], "left_semi")
     pairs = kept.groupBy(*by, true_col, pred).agg(F.count(F.lit(1)).alias("_n"))
     sup = pairs.groupBy(*by, F.col(true_col).alias("clase")).agg(F.sum("_n").alias("support"),
         F.sum(F.when(F.col(true_col) == F.col(pred), F.col("_n")).otherwise(0)).alias("_tp"))
@@ -171,7 +172,7 @@ def confusion(cases: DataFrame, by: Sequence[str], k: int = 10, true_col: str =
               pred: str = "clase_pred", other: str = "otra") -> DataFrame:
     """Counts and row shares over the k most frequent true classes, every
     kept class × (kept classes + other), zeros included."""
-    top = top_true_classes(cases, by, k, true_col)
+    top = bounded_broadcast(top_true_classes(cases, by, k, true_col))
     kept = cases.join(top, [*by, true_col], "left_semi")
     topp = top.select(*by, F.col(true_col).alias("_tp"))
     labelled = kept.join(topp, [*[kept[b] == topp[b] for b in by], kept[pred] == topp["_tp"]], "left") \

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cuadrante.functions.calendar import month_name
 from cuadrante.operators import explore, profile, ranking
-from cuadrante.operators.joins import enrich, keep_top as keep_top_rows
+from cuadrante.operators.joins import bounded_broadcast, enrich, keep_top as keep_top_rows
 from cuadrante.sources.tables import load_table
 
 TS = "fecha_inicio"
@@ -251,7 +251,7 @@ def zone_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = enrich(df, dim.select("alcaldia", "zona"), PLACE, "alcaldia")
     counts = explore.monthly_counts(joined, "fecha_hecho", keys=["zona"])
     pop = dim.groupBy("zona").agg(F.sum("poblacion").cast("bigint").alias("poblacion"))
-    return (counts.join(F.broadcast(pop), "zona")
+    return (counts.join(bounded_broadcast(pop), "zona")
                   .select("zona", F.col("anio").cast("int").alias("anio"), F.col("mes").cast("int").alias("mes"),
                           "n", "poblacion", (F.col("n") * 100000.0 / F.col("poblacion")).alias("tasa")))
 

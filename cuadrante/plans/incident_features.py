@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cuadrante.functions.calendar import calendar_parts, cyclical, day_part, parse_hour
 from cuadrante.functions.numeric import ratio_label, split_hash
 from cuadrante.operators import features as FE
+from cuadrante.operators.joins import bounded_broadcast
 from cuadrante.operators.spatial import density_grid as grid_counts, hotspots
 from cuadrante.session import cut_lineage, scratch_path
 from cuadrante.sources.files import load_dataset, save_dataset
@@ -124,7 +125,7 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
                             .agg(F.count(F.lit(1)).alias("densidad_alcaldia")))
     size_b = sizes.agg(F.min("densidad_alcaldia").alias("_dlo"), F.max("densidad_alcaldia").alias("_dhi"))
     codes = cut_lineage(FE.label_dictionary(base, list(ENCODED)))
-    feats = base.crossJoin(F.broadcast(coord)).join(F.broadcast(sizes), "alcaldia_hecho", "left") \
+    feats = base.crossJoin(F.broadcast(coord)).join(bounded_broadcast(sizes), "alcaldia_hecho", "left") \
                 .crossJoin(F.broadcast(size_b))
     z = lambda c: F.when(F.col(f"_sd_{c}") == 0, 0.0).otherwise((F.col(c) - F.col(f"_mu_{c}")) / F.col(f"_sd_{c}"))
     feats = feats.withColumns({

@@ -206,3 +206,19 @@ def test_empty_input(spark):
     df = spark.createDataFrame([], "fecha_inicio date, alcaldia_hecho string, delito string")
     assert explore.yearly_trend(df, "fecha_inicio").count() == 0
     assert ranking.top_k(df, "delito", 5).count() == 0
+
+
+def test_approx_quartiles_within_rank_bound(spark, mid_dir):
+    df = spark.read.parquet(f"{mid_dir}/carpetas.parquet")
+    cols = profile.numeric_columns(df)[:5]
+    got = {r.columna: r for r in profile.approx_quartiles(df, cols).collect()}
+    for c in cols:
+        vals = np.sort(np.array([r[0] for r in df.select(c).collect() if r[0] is not None], dtype=float))
+        vals = vals[~np.isnan(vals)]
+        n = len(vals)
+        for p, q in ((0.25, got[c].q1), (0.5, got[c].mediana), (0.75, got[c].q3)):
+            lo = np.searchsorted(vals, q, "left") + 1
+            hi = np.searchsorted(vals, q, "right")
+            assert lo <= hi, (c, q)
+            best = min(abs(r - p * n) for r in (lo, hi, min(max(round(p * n), lo), hi)))
+            assert best <= 0.01 * n + 1, (c, p, q)
