@@ -75,22 +75,29 @@ def acf(series: DataFrame, keys: Sequence[str] = (), ds: str = "fecha", y: str =
                        (1.96 * F.sqrt((1 + 2 * prior) / F.col("_n"))).alias("banda"), "_n")
 
 
-def durbin_levinson(r: np.ndarray) -> np.ndarray:
-    """Partial autocorrelations φ_kk from autocorrelations r_1…r_K."""
-    K = len(r)
-    out = np.full(K, np.nan)
-    phi = np.zeros(0)
-    for k in range(1, K + 1):
-        if k == 1:
-            pk = r[0]
-            phi = np.array([pk])
-        else:
-            num = r[k - 1] - np.dot(phi, r[k - 2::-1])
-            den = 1.0 - np.dot(phi, r[:k - 1])
-            pk = num / den if den != 0 else np.nan
-            phi = np.append(phi - pk * phi[::-1], pk)
-        out[k - 1] = pk
-    return out
+def _make_durbin_levinson():
+    # Built inside a function so that the grouped pandas function below
+    # carries the recursion by value: executors need not import this package.
+    def durbin_levinson(r: np.ndarray) -> np.ndarray:
+        """Partial autocorrelations φ_kk from autocorrelations r_1…r_K."""
+        K = len(r)
+        out = np.full(K, np.nan)
+        phi = np.zeros(0)
+        for k in range(1, K + 1):
+            if k == 1:
+                pk = r[0]
+                phi = np.array([pk])
+            else:
+                num = r[k - 1] - np.dot(phi, r[k - 2::-1])
+                den = 1.0 - np.dot(phi, r[:k - 1])
+                pk = num / den if den != 0 else np.nan
+                phi = np.append(phi - pk * phi[::-1], pk)
+            out[k - 1] = pk
+        return out
+    return durbin_levinson
+
+
+durbin_levinson = _make_durbin_levinson()
 
 
 def pacf(series: DataFrame, keys: Sequence[str] = (), ds: str = "fecha", y: str = "y",
