@@ -284,3 +284,17 @@ __all__ = ["REGRESSOR_PRESETS", "fit_regressor", "predict", "tree_importance", "
            "fit_gbt_early_stopping", "tune_gbt", "fit_mlp_early_stopping", "probabilities_long",
            "first_layer_importance", "fit_pca", "reconstruction_error", "latent", "array_to_vector",
            "LogisticRegression", "RandomForestClassifier", "OneHotEncoder", "StandardScaler"]
+
+
+def score_with_function(df: DataFrame, cols: Sequence[str], make_predict, name: str = "prediccion",
+                        batch_size: int = 1024) -> DataFrame:
+    """Score rows with a predictor trained elsewhere (for example a network
+    exported from another tool).  ``make_predict()`` runs once per Python
+    worker and returns a function from a (batch, len(cols)) float array to
+    one prediction per row; batches travel as Arrow, never row by row."""
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql.types import DoubleType
+
+    udf = predict_batch_udf(make_predict, return_type=DoubleType(), batch_size=batch_size,
+                            input_tensor_shapes=[[len(cols)]])
+    return df.withColumn(name, udf(F.array(*[F.col(c).cast("double") for c in cols])))

@@ -133,3 +133,17 @@ def test_density_curve_integrates_to_one(spark):
     xs, ys = np.array([p.x for p in pts]), np.array([p.densidad for p in pts])
     area = float(np.sum((ys[1:] + ys[:-1]) / 2 * np.diff(xs)))
     assert area == pytest.approx(1.0, abs=0.02)
+
+
+def test_supplied_predictor_scores_in_batches(spark):
+    df = spark.createDataFrame([(float(i), float(2 * i)) for i in range(50)], "a double, b double")
+
+    def make_predict():
+        weights = np.array([0.5, 0.25])
+
+        def predict(x):
+            return x @ weights
+        return predict
+
+    out = MD.score_with_function(df, ["a", "b"], make_predict).collect()
+    assert all(r.prediccion == pytest.approx(0.5 * r.a + 0.25 * r.b) for r in out)
