@@ -209,3 +209,13 @@ def rebalance(df: DataFrame, label: str, id_col: str, target: int | None = None,
                     whole + F.when(u < frac, 1).otherwise(0)).otherwise(F.when(u < F.col("_rate"), 1).otherwise(0))
     out = joined.withColumn("_copies", copies).filter(F.col("_copies") > 0)
     return out.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copia"))
+
+
+def decode_codes(df: DataFrame, dictionary: DataFrame, column: str, code_col: str,
+                 name: str | None = None) -> DataFrame:
+    """Map integer codes back to the text of a :func:`label_dictionary`
+    column (the inverse of :func:`apply_codes`)."""
+    d = dictionary.filter(F.col("columna") == column).select(
+        F.col("codigo").alias("_code"), F.col("valor").alias(name or f"{column}_texto"))
+    d = bounded_broadcast(d)
+    return df.join(d, df[code_col] == d["_code"], "left").drop("_code")

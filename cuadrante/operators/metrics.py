@@ -131,8 +131,13 @@ def log_loss_table(cases: DataFrame, by: Sequence[str], eps: float = 1e-15) -> D
 
 
 def top_true_classes(cases: DataFrame, by: Sequence[str], k: int = 10, true_col: str = "clase_real") -> DataFrame:
+    """The k most frequent true classes per group, checkpointed: the list is
+    small, and its size check and broadcast then read it without recomputing
+    the cases."""
+    from cuadrante.session import cut_lineage
     counts = cases.groupBy(*by, true_col).agg(F.count(F.lit(1)).alias("_n"))
-    return top_k_per_group(counts, list(by), [F.col("_n").desc(), F.col(true_col).asc()], k).select(*by, true_col)
+    top = top_k_per_group(counts, list(by), [F.col("_n").desc(), F.col(true_col).asc()], k).select(*by, true_col)
+    return cut_lineage(top)
 
 
 def class_report(cases: DataFrame, by: Sequence[str], k: int = 10, true_col: str = "clase_real",

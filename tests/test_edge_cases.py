@@ -222,3 +222,22 @@ def test_approx_quartiles_within_rank_bound(spark, mid_dir):
             assert lo <= hi, (c, q)
             best = min(abs(r - p * n) for r in (lo, hi, min(max(round(p * n), lo), hi)))
             assert best <= 0.01 * n + 1, (c, p, q)
+
+
+def test_codes_decode_back(spark):
+    df = spark.createDataFrame([("b",), ("a",), (None,), ("b",)], "v string")
+    codes = features.label_dictionary(df, ["v"])
+    assert {(r.valor, r.codigo) for r in codes.collect()} == {("UNKNOWN", 0), ("a", 1), ("b", 2)}
+    enc = features.apply_codes(df, codes, ["v"])
+    dec = features.decode_codes(enc, codes, "v", "v_encoded").collect()
+    assert all((r.v or "UNKNOWN") == r.v_texto for r in dec)
+
+
+def test_array_and_label_functions(spark):
+    from cuadrante.functions import argmax, hash_bucket, label_text, row_mse
+    df = spark.createDataFrame([([0.1, 0.7, 0.2], [1.0, 2.0, 3.0], [1.0, 0.0, 5.0], "robo a transeúnte en vía pública", -7)],
+                               "p array<double>, a array<double>, b array<double>, t string, k int")
+    r = df.select(argmax("p").alias("am"), row_mse("a", "b").alias("mse"), label_text("t", 10).alias("lt"),
+                  hash_bucket("k").alias("hb")).first()
+    assert r.am == 1 and r.mse == pytest.approx((0 + 4 + 4) / 3) and r.lt == "ROBO A TRA"
+    assert 2020 <= r.hb <= 2023
