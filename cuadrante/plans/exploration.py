@@ -262,6 +262,29 @@ def keep_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_top_rows(df, KIND, 10).select("id_carpeta", "fecha_inicio", "delito", PLACE)
 
 
+def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per hour of occurrence (valid HH:MM:SS times only), with
+    the part of day and the share of timed incidents."""
+    from cuadrante.functions.calendar import day_part, parse_hour
+    from pyspark.sql import Window
+    df = _carpetas(spark, data_dir).select(parse_hour("hora_hecho").alias("hora")).filter(F.col("hora").isNotNull())
+    counts = df.groupBy("hora").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select("hora", day_part("hora").alias("periodo"), "n",
+                         (F.col("n") * 100.0 / F.sum("n").over(Window.partitionBy())).alias("pct"))
+
+
+def borough_yearly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per catalogued borough and year of occurrence, per 100,000
+    residents and per square kilometre, from the borough catalogue."""
+    df = (_carpetas(spark, data_dir).filter(F.col("fecha_hecho").isNotNull())
+          .select(F.col("alcaldia_catalogo").alias("alcaldia"), F.year("fecha_hecho").cast("int").alias("anio")))
+    counts = df.groupBy("alcaldia", "anio").agg(F.count(F.lit(1)).alias("n"))
+    dim = load_table(spark, data_dir, "alcaldias").select("alcaldia", "zona", "poblacion", "superficie_km2")
+    return enrich(counts, dim, "alcaldia").select(
+        "alcaldia", "zona", "anio", "n", (F.col("n") * 100000.0 / F.col("poblacion")).alias("tasa_100k"),
+        (F.col("n") / F.col("superficie_km2")).alias("por_km2"))
+
+
 # --------------------------------------------------------- reference SQL
 
 _YM = "CAST(year(fecha_inicio) AS INTEGER) AS anio, CAST(month(fecha_inicio) AS INTEGER) AS mes"
@@ -518,3 +541,18 @@ DUPLICATE_SUMMARY_SQL = (
     "CAST(sum(veces - 1) AS BIGINT) AS duplicadas FROM g) "
     "SELECT total, distintas, duplicadas, 100.0 * duplicadas / total AS pct_duplicadas, "
     "100.0 * distintas / total AS pct_unicas FROM s")
+
+HOURLY_PROFILE_SQL = """
+WITH h AS (SELECT CAST(substr(hora_hecho, 1, 2) AS INTEGER) AS hora FROM carpetas
+           WHERE regexp_full_match(hora_hecho, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')),
+c AS (SELECT hora, count(*) AS n FROM h GROUP BY 1)
+SELECT hora, CASE WHEN hora <= 6 THEN 'Madrugada' WHEN hora <= 12 THEN 'Mañana' WHEN hora <= 18 THEN 'Tarde'
+  ELSE 'Noche' END AS periodo, n, 100.0 * n / sum(n) OVER () AS pct FROM c
+"""
+
+BOROUGH_YEARLY_RATES_SQL = """
+WITH c AS (SELECT alcaldia_catalogo AS alcaldia, CAST(year(fecha_hecho) AS INTEGER) AS anio, count(*) AS n
+           FROM carpetas WHERE fecha_hecho IS NOT NULL GROUP BY 1, 2)
+SELECT c.alcaldia, a.zona, c.anio, c.n, 100000.0 * c.n / a.poblacion AS tasa_100k, c.n / a.superficie_km2 AS por_km2
+FROM c JOIN alcaldias a ON c.alcaldia = a.alcaldia
+"""
