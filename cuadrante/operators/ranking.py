@@ -67,10 +67,11 @@ def rank_global(df: DataFrame, tie_cols: Sequence[str], order: Sequence[Column],
     """
     from cuadrante.session import cut_lineage
 
-    spark = df.sparkSession
-    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(k).asc_nulls_last() for k in keys] + list(order)
-    ranged = cut_lineage(df.repartitionByRange(nparts, *sort_cols).withColumn("_pid", F.spark_partition_id()))
+    # Without a fixed count, adaptive execution merges adjacent small ranges,
+    # which keeps them in order.
+    parts = df.repartitionByRange(partitions, *sort_cols) if partitions else df.repartitionByRange(*sort_cols)
+    ranged = cut_lineage(parts.withColumn("_pid", F.spark_partition_id()))
     local_w = Window.partitionBy("_pid", *keys).orderBy(*order)
     aggs = [F.count(F.lit(1)).alias("_cnt")]
     cols = [F.row_number().over(local_w).alias("_lrn")]
