@@ -193,5 +193,8 @@ def forecast_seasonal_ar(series: DataFrame, coefs: DataFrame, keys: Sequence[str
         return out[fut][[*keys, ds, "real", name]]
 
     if keys:
-        return rows.groupBy(*keys).applyInPandas(run, schema)
-    return rows.withColumn("_g", F.lit(0)).groupBy("_g").applyInPandas(lambda d: run(d.drop(columns=["_g"])), schema)
+        out = rows.groupBy(*keys).applyInPandas(run, schema)
+    else:
+        out = rows.withColumn("_g", F.lit(0)).groupBy("_g").applyInPandas(lambda d: run(d.drop(columns=["_g"])), schema)
+    # Keys that could not be fitted carry NaN out of pandas; report them as null.
+    return out.withColumn(name, F.when(~F.isnan(name), F.col(name)))
