@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cuadrante.functions.calendar import day_name, month_name
 from cuadrante.functions.numeric import pct, pct_diff
 from cuadrante.operators.joins import keep_top
-from cuadrante.operators.ranking import frequency_order, top_k
+from cuadrante.operators.ranking import frequency_order
 
 
 def count_table(df: DataFrame, cols: dict[str, "Column | str"]) -> DataFrame:

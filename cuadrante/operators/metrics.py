@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadrante.functions.numeric import pct, pct_diff
 from cuadrante.operators.joins import bounded_broadcast
 from cuadrante.operators.ranking import rank_global, top_k_per_group
 
@@ -235,12 +234,3 @@ def align_predictions(a: DataFrame, b: DataFrame, keys: Sequence[str], y: str, p
     return j.select(*keys, y, F.abs(F.col(y) - F.col("_pa")).alias("error_a"),
                     F.abs(F.col(y) - F.col("_pb")).alias("error_b")) \
             .withColumn("diferencia", F.col("error_b") - F.col("error_a"))
-
-
-def compare_models(values: DataFrame, metric: str, a_col: str = "valor_a", b_col: str = "valor_b") -> Column:
-    return pct_diff(F.col(b_col), F.col(a_col))
-
-
-__all__ = ["regression_metrics", "residual_summary", "histogram", "density_curve", "predicted_class",
-           "case_table", "accuracy_table", "top_k_accuracy_table", "log_loss_table", "class_report",
-           "confusion", "roc_auc", "flag_anomalies", "anomaly_summary", "align_predictions", "pct"]

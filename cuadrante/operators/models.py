@@ -11,10 +11,9 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (LogisticRegression, MultilayerPerceptronClassifier,
-                                       RandomForestClassifier)
-from pyspark.ml.feature import OneHotEncoder, PCA, StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (FMRegressor, GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
 from pyspark.sql import DataFrame, SparkSession
@@ -280,10 +279,6 @@ def latent(model: PipelineModel, df: DataFrame, names: Sequence[str]) -> DataFra
     return out.select(*df.columns, *[F.col("_za")[i].alias(n) for i, n in enumerate(names)])
 
 
-__all__ = ["REGRESSOR_PRESETS", "fit_regressor", "predict", "tree_importance", "learning_curve",
-           "fit_gbt_early_stopping", "tune_gbt", "fit_mlp_early_stopping", "probabilities_long",
-           "first_layer_importance", "fit_pca", "reconstruction_error", "latent", "array_to_vector",
-           "LogisticRegression", "RandomForestClassifier", "OneHotEncoder", "StandardScaler"]
 
 
 def score_with_function(df: DataFrame, cols: Sequence[str], make_predict, name: str = "prediccion",

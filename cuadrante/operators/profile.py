@@ -88,16 +88,10 @@ def completeness(df: DataFrame) -> DataFrame:
         "filas_distintas", pct("filas_distintas", "filas").alias("unicidad"))
 
 
-def _null_safe_key(df: DataFrame) -> list:
-    """Group-by expressions under which NaN equals NaN and null equals null
-    (Spark's grouping already treats both so; kept explicit for floats)."""
-    return [F.col(c) for c in df.columns]
-
-
 def duplicate_groups(df: DataFrame) -> DataFrame:
     """Every distinct row with its number of appearances (grouping compares
     null to null and NaN to NaN)."""
-    return df.groupBy(*_null_safe_key(df)).agg(F.count(F.lit(1)).alias("veces"))
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("veces"))
 
 
 def duplicate_rows(df: DataFrame, show: Sequence[str]) -> DataFrame:

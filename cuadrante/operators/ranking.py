@@ -28,18 +28,6 @@ def top_k(df: DataFrame, col: str, k: int, keep_null: bool = True, n: str = "n")
     return value_counts(df, col, keep_null, n).orderBy(*frequency_order(col, n)).limit(k)
 
 
-def top_k_share(df: DataFrame, col: str, k: int, keep_null: bool = True,
-                total: Column | None = None) -> DataFrame:
-    """Top k values, numbered 1…k, with their percent of all rows."""
-    counts = value_counts(df, col, keep_null)
-    rows = df.agg(F.count(F.lit(1)).alias("_total"))
-    top = counts.orderBy(*frequency_order(col)).limit(k)
-    w = Window.orderBy(*frequency_order(col))
-    return (top.crossJoin(rows)
-               .select(F.row_number().over(w).alias("rango"), F.col(col), "n",
-                       pct("n", "_total").alias("pct")))
-
-
 def top_k_with_other(df: DataFrame, col: str, k: int, other: str = "Otros") -> DataFrame:
     """Top k values plus one row holding every remaining row (only if any)."""
     counts = value_counts(df, col)

@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadrante.functions.numeric import pct_diff
 from cuadrante.operators import metrics as M
 from cuadrante.operators.ranking import rank_global
 from cuadrante.sources.results import latest_runs

@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadrante.functions.calendar import month_name
 from cuadrante.operators import explore, profile, ranking
 from cuadrante.operators.joins import bounded_broadcast, enrich, keep_top as keep_top_rows
 from cuadrante.sources.tables import load_table

@@ -8,7 +8,6 @@ settings, stopping) use validation days only."""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
