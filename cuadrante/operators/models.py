@@ -32,6 +32,14 @@ REGRESSOR_PRESETS = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a training table at least the cluster's default parallelism in
+    partitions (a small input file scans as one partition, which would train
+    on one core); tables that already have as many are left alone."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def regression_pipeline(features: Sequence[str], estimator, scale: bool = False,
                         label: str = "label") -> Pipeline:
     """Assemble ``features`` (optionally standardised) in front of ``estimator``."""
@@ -48,7 +56,7 @@ def fit_regressor(train: DataFrame, features: Sequence[str], label: str, kind: s
     """Fit a preset (or given) regressor; linear models see scaled inputs."""
     est = estimator if estimator is not None else REGRESSOR_PRESETS[kind]()
     scale = (kind == "lineal") if scale is None else scale
-    data = train.withColumn("label", F.col(label).cast("double")).cache()
+    data = spread(train.withColumn("label", F.col(label).cast("double"))).cache()
     try:
         return regression_pipeline(features, est, scale).fit(data)
     finally:
@@ -145,8 +153,8 @@ def tune_gbt(train: DataFrame, valid: DataFrame, features: Sequence[str], label:
     from cuadrante.operators.metrics import regression_metrics
 
     space = random_gbt_space(trials, seed)
-    tr = train.withColumn("label", F.col(label).cast("double")).cache()
-    va = valid.withColumn("label", F.col(label).cast("double")).cache()
+    tr = spread(train.withColumn("label", F.col(label).cast("double"))).cache()
+    va = spread(valid.withColumn("label", F.col(label).cast("double"))).cache()
 
     def run(p):
         est = GBTRegressor(maxIter=p["rondas"], maxDepth=p["profundidad"], stepSize=p["tasa"],
@@ -191,8 +199,8 @@ def fit_mlp_early_stopping(train: DataFrame, valid: DataFrame, features: Sequenc
     warm-started from the previous weights; stops once validation loss has
     not improved for ``patience`` chunks and keeps the best weights."""
     layers = [len(features), *hidden, num_classes]
-    tr = train.cache()
-    va = valid.cache()
+    tr = spread(train).cache()
+    va = spread(valid).cache()
     best = (float("inf"), None, 0, 0.0)
     weights = None
     history = []
@@ -259,7 +267,7 @@ def fit_pca(train: DataFrame, features: Sequence[str], k: int) -> PipelineModel:
     """Principal components of (already centred) features."""
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="_x"),
                             PCA(k=k, inputCol="_x", outputCol="_z")])
-    data = train.cache()
+    data = spread(train).cache()
     try:
         return pipe.fit(data)
     finally:
