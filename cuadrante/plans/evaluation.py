@@ -205,7 +205,7 @@ def model_pair_comparison(spark: SparkSession, data_dir: str, a: str = "secuenci
         v.alias("veredicto"))
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------- result statements (DuckDB SQL)
 
 _FC = "(SELECT DISTINCT ON (id_serie, modelo, fecha) * FROM pronosticos)"
 _SCORED = f"(SELECT * FROM {_FC} WHERE split <> 'futuro' AND real IS NOT NULL AND pronostico IS NOT NULL)"

@@ -284,7 +284,7 @@ def borough_yearly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n") / F.col("superficie_km2")).alias("por_km2"))
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------- result statements (DuckDB SQL)
 
 _YM = "CAST(year(fecha_inicio) AS INTEGER) AS anio, CAST(month(fecha_inicio) AS INTEGER) AS mes"
 

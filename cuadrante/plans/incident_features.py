@@ -192,7 +192,7 @@ def trip_labels_features(spark: SparkSession, data_dir: str) -> DataFrame:
         ratio_label("tip_amount", "fare_amount", 0.2).alias("high_tip"))
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------- result statements (DuckDB SQL)
 
 _USABLE_ROWS = """SELECT * FROM carpetas WHERE latitud IS NOT NULL AND NOT isnan(latitud)
   AND longitud IS NOT NULL AND NOT isnan(longitud) AND fecha_hecho IS NOT NULL"""

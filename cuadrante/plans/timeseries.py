@@ -148,7 +148,7 @@ def series_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, schema=CATEGORY_SERIES_SCHEMA, multi_line=False)
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------- result statements (DuckDB SQL)
 
 _CITY = """SELECT fecha_hecho AS fecha, count(*) AS total_delitos FROM carpetas
            WHERE anio_hecho >= 2016 AND fecha_hecho IS NOT NULL GROUP BY 1"""
