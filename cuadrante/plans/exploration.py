@@ -284,6 +284,28 @@ def borough_yearly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n") / F.col("superficie_km2")).alias("por_km2"))
 
 
+def partitioned_storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the incident table to Snappy Parquet partitioned by the year
+    of case opening (via a CSV export, as the raw data arrives), re-read it
+    and report per partition: files, bytes, rows, share of bytes, and the
+    CSV-to-Parquet compression ratio of the whole table."""
+    from cuadrante.session import scratch_path
+    from cuadrante.sources.files import read_csv, storage_report, write_csv, write_partitioned
+    df = _carpetas(spark, data_dir)
+    folder = scratch_path(spark, "almacenamiento")
+    write_csv(df, f"{folder}/csv")
+    raw = read_csv(spark, f"{folder}/csv", schema=df.schema)
+    back = write_partitioned(raw, f"{folder}/parquet", date_col=TS)
+    rows = back.groupBy("anio_parte").agg(F.count(F.lit(1)).alias("filas"))
+    parts = storage_report(spark, f"{folder}/parquet").withColumn(
+        "anio_parte", F.regexp_extract("particion", r"=(\d+)$", 1).cast("int"))
+    total = storage_report(spark, f"{folder}/parquet", f"{folder}/csv")
+    return (parts.join(rows, "anio_parte").crossJoin(total)
+                 .select("anio_parte", "archivos", "bytes", "filas",
+                         (F.col("bytes") * 100.0 / F.col("parquet_bytes")).alias("pct_bytes"),
+                         F.col("ratio").alias("ratio_csv_parquet")))
+
+
 # ------------------------------------------- result statements (DuckDB SQL)
 
 _YM = "CAST(year(fecha_inicio) AS INTEGER) AS anio, CAST(month(fecha_inicio) AS INTEGER) AS mes"

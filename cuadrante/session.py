@@ -8,12 +8,14 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: ANSI arithmetic (so divisions go through
 # try_divide), UTC session time, adaptive execution with partition coalescing
-# and skew-join splitting, and Arrow for the few pandas hand-offs.
+# towards 128 MB shuffle partitions and skew-join splitting, and Arrow for the
+# few pandas hand-offs.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
