@@ -36,12 +36,14 @@ def _arr_std(h: Column, n: int) -> Column:
 
 def history_state(series: DataFrame, keys: Sequence[str], ds: str, y: str, length: int = 30) -> DataFrame:
     """Per key: its last day and an array of its last ``length`` values
-    (oldest first)."""
-    w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(ds)
-    hist = F.collect_list(F.col(y).cast("double")).over(w.rowsBetween(-(length - 1), 0))
+    (oldest first).  Only each key's last ``length`` rows are kept before
+    they are gathered, so the arrays are built once per key, not per row."""
     wd = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(F.col(ds).desc())
-    return (series.select(*keys, ds, hist.alias("_h"), F.row_number().over(wd).alias("_rd"))
-                  .filter(F.col("_rd") == 1).drop("_rd"))
+    last = series.select(*keys, ds, F.col(y).cast("double").alias("_y"), F.row_number().over(wd).alias("_rd")) \
+                 .filter(F.col("_rd") <= length)
+    pairs = F.sort_array(F.collect_list(F.struct(F.col(ds).alias("d"), F.col("_y").alias("v"))))
+    return last.groupBy(*keys).agg(F.max(ds).alias(ds), pairs.alias("_p")) \
+               .select(*keys, ds, F.transform("_p", lambda x: x["v"]).alias("_h"))
 
 
 def step_features(state: DataFrame, ds: str, lags: Sequence[int], means: Sequence[int], stds: Sequence[int],
