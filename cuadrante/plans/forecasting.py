@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadrante.operators import diagnostics, forecast as FC, metrics as M, models as MD, series as S
-from cuadrante.operators.features import minmax_inverse, minmax_scale
+from cuadrante.operators.features import minmax_bounds, minmax_inverse, minmax_scale
 from cuadrante.plans.timeseries import borough_series, city_series, supervised_table, usable_series
 from cuadrante.session import scratch_path
 from cuadrante.sources.models import load_model, save_model
@@ -360,8 +360,9 @@ def next_day_sequence_forecaster(spark: SparkSession, data_dir: str) -> DataFram
     order; test-day predictions in original units."""
     folder = scratch_path(spark, "secuencial")
     s = S.chrono_split(usable_series(spark, data_dir), fractions=(0.7, 0.0), split="_part")
-    scaled = minmax_scale(s, Y, "_ys", fit_filter=F.col("_part") == "entrenamiento", keep_bounds=True)
-    bounds = scaled.select("_lo", "_hi").limit(1)
+    train_days = F.col("_part") == "entrenamiento"
+    scaled = minmax_scale(s, Y, "_ys", fit_filter=train_days, keep_bounds=True)
+    bounds = minmax_bounds(s, Y, fit_filter=train_days)
     seq = S.make_sequences(scaled, ds="fecha", y="_ys", length=30, window="_win", label="_next")
     seq = S.chrono_split(seq).join(s.select("fecha", Y), "fecha")
     from pyspark.ml.functions import array_to_vector
