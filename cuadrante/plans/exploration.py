@@ -211,15 +211,20 @@ def headline_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline indicators of the whole table: volume, span, distinct
-    places and kinds, averages and growth.  The supporting tables of the
-    report are produced by :func:`eda_tables`."""
+    places and kinds, averages and growth.  The report's supporting tables
+    (:func:`eda_tables`) are written below the shared scratch folder."""
+    from cuadrante.session import scratch_path
+    folder = scratch_path(spark, "reporte_exploratorio")
+    for name, table in eda_tables(spark, data_dir).items():
+        if name != "indicadores":
+            table.write.mode("overwrite").parquet(f"{folder}/{name}")
     return explore.kpi_summary(_carpetas(spark, data_dir), TS, PLACE, KIND)
 
 
 def eda_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Every table the exploration report shows, as lazy DataFrames."""
     return {
-        "indicadores": incident_eda_report(spark, data_dir),
+        "indicadores": explore.kpi_summary(_carpetas(spark, data_dir), TS, PLACE, KIND),
         "nulos": null_profile(spark, data_dir),
         "duplicados": duplicate_summary(spark, data_dir),
         "cardinalidad": cardinality_profile(spark, data_dir),

@@ -378,7 +378,10 @@ def next_day_sequence_forecaster(spark: SparkSession, data_dir: str) -> DataFram
     test = minmax_inverse(test.withColumnRenamed("prediction", "_ps"), "_ps", "pronostico")
     out = test.select("fecha", F.col(Y).alias("real"), "pronostico",
                       (F.col(Y) - F.col("pronostico")).alias("error"))
-    m = M.regression_metrics(out.withColumnRenamed("pronostico", "prediccion"), "real", "prediccion")
+    scored = out.withColumnRenamed("pronostico", "prediccion")
+    M.residual_summary(scored, "real", "prediccion").write.mode("overwrite").parquet(f"{folder}/residuos")
+    M.histogram(scored.select(F.col("error")), "error", 50).write.mode("overwrite").parquet(f"{folder}/histograma")
+    m = M.regression_metrics(scored, "real", "prediccion")
     log_results(metrics_to_long(m.select("mae", "rmse", "r2", "mape"), 1, "secuencial", "pronostico"),
                 f"{folder}/resultados")
     return out

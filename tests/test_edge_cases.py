@@ -241,3 +241,37 @@ def test_array_and_label_functions(spark):
                   hash_bucket("k").alias("hb")).first()
     assert r.am == 1 and r.mse == pytest.approx((0 + 4 + 4) / 3) and r.lt == "ROBO A TRA"
     assert 2020 <= r.hb <= 2023
+
+
+def test_top_k_per_group_matches_single_window(spark):
+    from pyspark.sql import Window
+    rng = np.random.default_rng(7)
+    # One group holds most rows, as a hot key would.
+    rows = [("hot" if g < 6 else f"g{g}", f"v{int(v)}", int(n)) for g, v, n in
+            zip(rng.integers(0, 10, 2000), rng.integers(0, 500, 2000), rng.integers(0, 50, 2000))]
+    df = spark.createDataFrame(rows, "g string, v string, n int").dropDuplicates(["g", "v"])
+    order = [F.col("n").desc(), F.col("v").asc()]
+    got = ranking.top_k_per_group(df, ["g"], order, 5, buckets=8).select("g", "v", "rango").collect()
+    want = (df.withColumn("rango", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+              .filter("rango <= 5").select("g", "v", "rango").collect())
+    assert sorted(got) == sorted(want)
+
+
+def test_target_encoding_rates_sum_to_one(spark):
+    rows = [("a", "x"), ("a", "x"), ("a", "y"), ("b", "y"), ("b", "z"), ("c", "x")]
+    df = spark.createDataFrame([(i, p, c, "entrenamiento") for i, (p, c) in enumerate(rows)],
+                               "id long, lugar string, clase string, split string")
+    enc = features.target_encode(df, ["lugar"], "clase", F.col("split") == "entrenamiento", smoothing=1.0)
+    sums = {r.valor: r.s for r in enc.groupBy("valor").agg(F.sum("tasa").alias("s")).collect()}
+    assert all(abs(v - 1.0) < 1e-12 for v in sums.values()) and set(sums) == {"a", "b", "c"}
+    a_x = enc.filter("valor = 'a' AND clase = 'x'").first().tasa
+    assert a_x == pytest.approx((2 + 1.0 * 3 / 6) / (3 + 1.0))
+
+
+def test_rebalance_moves_classes_towards_target(spark):
+    rows = [(i, "grande") for i in range(900)] + [(1000 + i, "chica") for i in range(30)]
+    df = spark.createDataFrame(rows, "id long, clase string")
+    out = features.rebalance(df, "clase", "id", target=300)
+    counts = {r.clase: r.n for r in out.groupBy("clase").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert 240 <= counts["grande"] <= 360 and counts["chica"] == 300
+    assert out.filter("copia < 1").count() == 0
