@@ -213,11 +213,15 @@ def incident_eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline indicators of the whole table: volume, span, distinct
     places and kinds, averages and growth.  The report's supporting tables
     (:func:`eda_tables`) are written below the shared scratch folder."""
+    from concurrent.futures import ThreadPoolExecutor
+
     from cuadrante.session import scratch_path
     folder = scratch_path(spark, "reporte_exploratorio")
-    for name, table in eda_tables(spark, data_dir).items():
-        if name != "indicadores":
-            table.write.mode("overwrite").parquet(f"{folder}/{name}")
+    tables = {n: t for n, t in eda_tables(spark, data_dir).items() if n != "indicadores"}
+    # The tables are independent small jobs; Spark runs them side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda item: item[1].write.mode("overwrite").parquet(f"{folder}/{item[0]}"),
+                      tables.items()))
     return explore.kpi_summary(_carpetas(spark, data_dir), TS, PLACE, KIND)
 
 
