@@ -3,7 +3,7 @@ autocorrelation, for any number of keyed series at once.
 
 Inputs are gap-filled series ``(keys…, ds, y)``; every window is
 partitioned by the keys and every statistic is a grouped aggregate, so a
-million series run as a million independent groups.
+million series run as a million independent groups, all JVM-side.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,54 +74,56 @@ def acf(series: DataFrame, keys: Sequence[str] = (), ds: str = "fecha", y: str =
                        (1.96 * F.sqrt((1 + 2 * prior) / F.col("_n"))).alias("banda"), "_n")
 
 
-def _make_durbin_levinson():
-    # Built inside a function so that the grouped pandas function below
-    # carries the recursion by value: executors need not import this package.
-    def durbin_levinson(r: np.ndarray) -> np.ndarray:
-        """Partial autocorrelations φ_kk from autocorrelations r_1…r_K."""
-        K = len(r)
-        out = np.full(K, np.nan)
-        phi = np.zeros(0)
-        for k in range(1, K + 1):
-            if k == 1:
-                pk = r[0]
-                phi = np.array([pk])
-            else:
-                num = r[k - 1] - np.dot(phi, r[k - 2::-1])
-                den = 1.0 - np.dot(phi, r[:k - 1])
-                pk = num / den if den != 0 else np.nan
-                phi = np.append(phi - pk * phi[::-1], pk)
-            out[k - 1] = pk
-        return out
-    return durbin_levinson
-
-
-durbin_levinson = _make_durbin_levinson()
+def durbin_levinson(r: np.ndarray) -> np.ndarray:
+    """Partial autocorrelations φ_kk from autocorrelations r_1…r_K, for a
+    single small array on one machine (the distributed version is
+    :func:`pacf`)."""
+    K = len(r)
+    out = np.full(K, np.nan)
+    phi = np.zeros(0)
+    for k in range(1, K + 1):
+        if k == 1:
+            pk = r[0]
+            phi = np.array([pk])
+        else:
+            num = r[k - 1] - np.dot(phi, r[k - 2::-1])
+            den = 1.0 - np.dot(phi, r[:k - 1])
+            pk = num / den if den != 0 else np.nan
+            phi = np.append(phi - pk * phi[::-1], pk)
+        out[k - 1] = pk
+    return out
 
 
 def pacf(series: DataFrame, keys: Sequence[str] = (), ds: str = "fecha", y: str = "y",
          nlags: int = 50) -> DataFrame:
     """Yule-Walker partial autocorrelation with band 1.96/√n per key.
 
-    The autocorrelations come from :func:`acf` (grouped aggregates); the
-    Durbin-Levinson recursion then runs once per key on its ``nlags``
-    numbers in a grouped pandas function."""
-    r = acf(series, keys, ds, y, nlags).select(*keys, "lag", "acf", "_n")
-    key_fields = [f for f in r.schema.fields if f.name in keys]
-    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in key_fields] +
-                       ["lag int", "pacf double", "banda double"])
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("lag")
-        values = durbin_levinson(pdf["acf"].to_numpy(dtype=float))
-        n = float(pdf["_n"].iloc[0])
-        out = pd.DataFrame({"lag": pdf["lag"].astype("int32").to_numpy(), "pacf": values,
-                            "banda": np.full(len(pdf), 1.96 / np.sqrt(n))})
-        for k in keys:
-            out.insert(0, k, pdf[k].iloc[0])
-        return out[[*keys, "lag", "pacf", "banda"]]
-
-    if keys:
-        return r.groupBy(*keys).applyInPandas(solve, schema)
-    return r.withColumn("_g", F.lit(0)).groupBy("_g").applyInPandas(
-        lambda pdf: solve(pdf.drop(columns=["_g"])), schema)
+    The autocorrelations come from :func:`acf` (grouped aggregates); each
+    key's ``nlags`` values are gathered into one array and the
+    Durbin-Levinson recursion runs JVM-side as an ``aggregate`` over the lag
+    sequence, carrying the previous order's coefficients."""
+    r = acf(series, keys, ds, y, nlags)
+    arr = r.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("lag", "acf"))).alias("_s"),
+                               F.first("_n").alias("_n"))
+    arr = arr.withColumn("_r", F.transform("_s", lambda x: x["acf"]))
+    rr = F.col("_r")
+    add = lambda a, b: a + b
+
+    def step(acc, k):
+        phi = acc["phi"]
+        js = F.sequence(F.lit(1), F.greatest(k - 1, F.lit(1)))
+        num = F.element_at(rr, k) - F.aggregate(
+            F.transform(js, lambda j: F.try_element_at(phi, j) * F.try_element_at(rr, k - j)), F.lit(0.0), add)
+        den = 1 - F.aggregate(F.transform(js, lambda j: F.try_element_at(phi, j) * F.try_element_at(rr, j)),
+                              F.lit(0.0), add)
+        pk = F.when(k == 1, F.element_at(rr, 1)).otherwise(F.try_divide(num, den))
+        grown = F.concat(F.transform(js, lambda j: F.try_element_at(phi, j) - pk * F.try_element_at(phi, k - j)),
+                         F.array(pk))
+        return F.struct(F.when(k == 1, F.array(pk)).otherwise(grown).alias("phi"),
+                        F.concat(acc["out"], F.array(pk)).alias("out"))
+
+    init = F.struct(F.array().cast("array<double>").alias("phi"), F.array().cast("array<double>").alias("out"))
+    res = arr.select(*keys, "_n", F.aggregate(F.sequence(F.lit(1), F.size("_r")), init, step)["out"].alias("_p"))
+    return res.select(*keys, F.posexplode("_p").alias("_i", "pacf"), "_n").select(
+        *keys, (F.col("_i") + 1).cast("int").alias("lag"), "pacf",
+        (F.lit(1.96) / F.sqrt(F.col("_n"))).alias("banda"))

@@ -275,3 +275,13 @@ def test_rebalance_moves_classes_towards_target(spark):
     counts = {r.clase: r.n for r in out.groupBy("clase").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert 240 <= counts["grande"] <= 360 and counts["chica"] == 300
     assert out.filter("copia < 1").count() == 0
+
+
+def test_pacf_on_real_series_matches_local_recursion(spark, mid_dir):
+    from cuadrante.plans.timeseries import city_series
+    s = city_series(spark, mid_dir, fill=True)
+    r = diagnostics.acf(s, y="total_delitos", nlags=50).orderBy("lag").collect()
+    want = diagnostics.durbin_levinson(np.array([x.acf for x in r]))
+    got = diagnostics.pacf(s, y="total_delitos", nlags=50).orderBy("lag").collect()
+    assert [g.lag for g in got] == list(range(1, 51))
+    assert np.allclose([g.pacf for g in got], want, atol=1e-12)
