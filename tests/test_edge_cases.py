@@ -285,3 +285,19 @@ def test_pacf_on_real_series_matches_local_recursion(spark, mid_dir):
     got = diagnostics.pacf(s, y="total_delitos", nlags=50).orderBy("lag").collect()
     assert [g.lag for g in got] == list(range(1, 51))
     assert np.allclose([g.pacf for g in got], want, atol=1e-12)
+
+
+def test_keyed_pacf_equals_single_runs(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for k, a in (("a", 0.5), ("b", -0.3)):
+        v = 0.0
+        for t in range(300):
+            v = a * v + rng.normal()
+            rows.append((k, dt.date(2020, 1, 1) + dt.timedelta(days=t), float(v)))
+    df = spark.createDataFrame(rows, "k string, fecha date, y double")
+    keyed = {(r.k, r.lag): r.pacf for r in diagnostics.pacf(df, keys=["k"], y="y", nlags=8).collect()}
+    for k in ("a", "b"):
+        single = diagnostics.pacf(df.filter(F.col("k") == k).drop("k"), y="y", nlags=8).collect()
+        for r in single:
+            assert keyed[(k, r.lag)] == pytest.approx(r.pacf, abs=1e-12)
