@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cuadrante.session import ship_package
+
 VOCABULARY = "word_bpe_49k.json"
 # Text encoded at once, in bytes, and words remembered between batches: both
 # only bound a worker's memory.
@@ -366,6 +368,7 @@ def _with_column(df: DataFrame, source: str, name: str, kind: T.DataType, make)
                 columns = {n: part.column(n) for n in schema.names[:-1]}
                 yield pa.RecordBatch.from_pydict(columns | {name: make(part.column(source))})
 
+    ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 
