@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,3 +64,17 @@ def cut_lineage(df):
     """Reliable checkpoint to the shared folder: survives executor loss."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors' Python workers, once for each
+    application, for functions there that import it."""
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        target = os.path.join(tempfile.mkdtemp(prefix="cuadrante-"), "cuadrante")
+        context.addPyFile(shutil.make_archive(target, "zip", root, "cuadrante"))
+        _shipped.add(context.applicationId)
