@@ -86,17 +86,17 @@ def index_keys(own: np.ndarray) -> np.ndarray:
         most = differences(6 * 2 ** b - 1)
         segments, seed = most + 5 + most // 16, 0
         while True:
-            salt = np.uint64((b << 40) + (seed << 48) + 1)
-            at = (mix(own ^ (salt * ODD)) % np.uint64(segments)).astype(np.int64)
+            salt = mix(np.array([(b << 40) + (seed << 48) + 1], np.uint64))
+            at = (mix(own ^ salt) % np.uint64(segments)).astype(np.int64)
             order = np.argsort(at, kind="stable")
             count = np.bincount(at, minlength=segments)
             held = np.flatnonzero(count)
-            sums = np.add.reduceat(mix(own + salt)[order], (np.cumsum(count) - count)[held])
+            sums = np.add.reduceat(mix(own + ~salt)[order], (np.cumsum(count) - count)[held])
             found = mix(sums + held.astype(np.uint64) * ODD + salt)
             keys.append(found[np.lexsort((found, -count[held]))[:differences(n) + 1]])
             # Segments empty in both sets prove nothing.  Where they could be
             # all that two sets agree on, the shingles are dealt once more.
-            if segments - len(held) < segments - differences(n):
+            if len(held) > differences(n):
                 break
             seed += 1
     return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
