@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cuadrante.llm.text import split_words
 from cuadrante.session import ship_package
 
 VOCABULARY = "word_bpe_49k.json"
@@ -320,11 +321,11 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Token ids of every text; a null text counts as empty."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        coded = pc.list_flatten(words).dictionary_encode()
+        words, texts_at = split_words(texts)
+        coded = words.dictionary_encode()
         run = self.number(coded.dictionary.to_pylist())
         ids, sizes = self.runs.take(run[coded.indices.to_numpy()]) if len(run) else (np.empty(0, np.int32), np.empty(0, np.int64))
-        borders = np.concatenate(([0], np.cumsum(sizes)))[np.cumsum([0, *pc.list_value_length(words).to_pylist()])]
+        borders = np.concatenate(([0], np.cumsum(sizes)))[texts_at]
         return pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(ids))
 
     def decode(self, ids: pa.Array) -> pa.Array:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cuadrante.llm.bpe import slices
 from cuadrante.llm.components import connected
+from cuadrante.llm.text import split_words
 from cuadrante.session import cut_lineage, ship_package
 
 SHINGLE_WORDS = 4
@@ -42,11 +43,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash for every word of the texts, and the texts' borders among them.
     Words stand between ASCII white space; A-Z count as a-z."""
-    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    coded = pc.list_flatten(words).dictionary_encode()
+    words, borders = split_words(pc.ascii_lower(pc.fill_null(texts, "")))
+    coded = words.dictionary_encode()
     own = np.fromiter(map(xxhash.xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
-    sizes = pc.list_value_length(words).to_numpy(zero_copy_only=False)
-    return own[coded.indices.to_numpy()], np.concatenate(([0], np.cumsum(sizes))).astype(np.int64)
+    return own[coded.indices.to_numpy()], borders
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:

@@ -88,7 +88,10 @@ def measure(df: DataFrame, text: str = "text", least_words: int = 50, most_repea
 
 def clean(df: DataFrame, text: str = "text", **limits) -> DataFrame:
     """The kept documents with their failing lines removed; same columns."""
-    out = measure(df.select(F.struct(*df.columns).alias("held"), F.col(text).alias("body")), "body", **limits).filter("kept")
+    out = measure(df.select(F.struct(*df.columns).alias("held"), F.col(text).alias("body")), "body", **limits)
+    # The row number, always 0 or more, keeps the filter behind the rules.
+    # Before them it would work each of them out anew for every word.
+    out = out.withColumn("row_number", F.monotonically_increasing_id()).filter("kept and row_number >= 0")
     return out.select(*[F.col("cleaned").alias(c) if c == text else F.col("held")[c].alias(c) for c in df.columns])
 
 
