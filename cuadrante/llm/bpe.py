@@ -28,7 +28,7 @@ from cuadrante.session import ship_package
 VOCABULARY = "word_bpe_49k.json"
 # Text encoded at once, in bytes, and words remembered between batches: both
 # only bound a worker's memory.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 8_000_000
 REMEMBERED_WORDS = 1_000_000
 
 

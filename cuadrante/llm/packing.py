@@ -54,11 +54,13 @@ def document_frequency(coded: DataFrame, size: int) -> tuple[np.ndarray, float]:
     ship_package(coded.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total = np.zeros(size + 2, np.int64), 0
+        seen, last = np.zeros(size + 2, np.int64), np.zeros(size, np.int64)
         for batch in batches:
             for ids in batch["ids"]:
                 own = np.frombuffer(ids.as_buffer(), "<u4")
-                seen[np.unique(own)] += 1
+                places = np.arange(len(own))
+                last[own] = places  # each token's last place in this document
+                seen[own[last[own] == places]] += 1
                 seen[size] += len(own)
                 seen[size + 1] += 1
         at = np.flatnonzero(seen)

@@ -117,8 +117,10 @@ def read_records(index: DataFrame, payload: bool = True) -> DataFrame:
     neighbouring records together.  ``payload`` is null for revisits and left
     out on request."""
     schema = pa.schema({k: v for k, v in RECORDS.items() if payload or k != "payload"})
-    # A stretch of 64 MB of an archive goes to one task.
-    places = index.select("file", "offset", "length").repartition("file", F.shiftright("offset", 26)).sortWithinPartitions("file", "offset")
+    # A stretch of 64 MB of an archive goes to one task.  The number of tasks is
+    # given, since the index is far smaller than what it makes them read.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = index.select("file", "offset", "length").repartition(tasks, "file", F.shiftright("offset", 26)).sortWithinPartitions("file", "offset")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
