@@ -20,11 +20,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g",
+            "spark.checkpoint.dir": tempfile.mkdtemp(prefix="cuadrante-tests-")}
     session = build_session("local[4]", "cuadrante-tests", conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Only tests choose their own scratch root, and only when unset.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cuadrante-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
