@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from cuadrante.llm.bpe import slices
 from cuadrante.llm.components import connected
 from cuadrante.llm.text import split_words
+from cuadrante.operators.joins import bounded_broadcast
 from cuadrante.session import cut_lineage, ship_package
 
 SHINGLE_WORDS = 4
@@ -126,6 +127,9 @@ def _entries(df: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose texts' sets are similar."""
     ship_package(pairs.sparkSession)
+    # Only texts of some pair are shuffled.
+    needed = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    texts = texts.join(bounded_broadcast(needed), "id", "left_semi")
     side = lambda x: texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
 
@@ -174,7 +178,7 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     left = cut_lineage(placed.join(split, "key", "left_semi"))
     other = left.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
     rest = left.join(other, "key").filter((F.col("component") > F.col("other")) & close(F.col("n"), F.col("m")))
-    rest = rest.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+    rest = cut_lineage(rest.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
     more = cut_lineage(_verified(rest, texts))
     if not more.isEmpty():
         groups = connected(links.unionByName(more))
@@ -185,7 +189,7 @@ def keep_one(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame
     """The same columns with one document of each group: that of the smallest
     id.  Rows with a null id stay."""
     extra = similar_groups(df.filter(F.col(id).isNotNull()), id, text).filter(F.col(id) != F.col("component_id")).select(id)
-    return df.join(extra, id, "left_anti").select(df.columns)
+    return df.join(bounded_broadcast(cut_lineage(extra)), id, "left_anti").select(df.columns)
 
 
 def near_duplicate_groups(spark, data_dir: str) -> DataFrame:
