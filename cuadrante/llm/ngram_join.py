@@ -159,19 +159,29 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     equal = docs.filter("n > 0").groupBy("set").agg(F.min("id").alias("first"))
     same = docs.filter("n > 0").join(equal, "set").filter("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))
 
-    # Within a key, every set meets the first and the one before it.
+    # Within a key, every set meets the first one.
     keyed = entries.filter(F.size("keys") > 0).select("id", F.col("n").cast("int").alias("n"), F.explode("keys").alias("key"))
-    own, ordered = Window.partitionBy("key"), Window.partitionBy("key").orderBy("id")
-    met = keyed.select("key", "id", "n", F.lag("id").over(ordered).alias("before"), F.lag("n").over(ordered).alias("n_before"),
-                       F.first("id").over(ordered).alias("first"), F.first("n").over(ordered).alias("n_first"), F.lead("id").over(ordered).alias("after"))
-    shared = cut_lineage(met.filter("before is not null or after is not null"))
+    ordered = Window.partitionBy("key").orderBy("id")
+    met = keyed.select("key", "id", "n", F.first("id").over(ordered).alias("b"), F.first("n").over(ordered).alias("m"), F.lead("id").over(ordered).alias("after"))
+    shared = cut_lineage(met.filter("id > b or after is not null"))
     close = lambda a, b: OF * F.least(a, b) >= SIMILAR * F.greatest(a, b)
-    pairs = shared.filter("before is not null").select("id", "n", F.inline(F.array(
-        F.struct(F.col("before").alias("b"), F.col("n_before").alias("m")), F.struct(F.col("first").alias("b"), F.col("n_first").alias("m")))))
-    pairs = cut_lineage(pairs.filter(close(F.col("n"), F.col("m")) & (F.col("id") != F.col("b"))).select(F.col("id").alias("a"), "b").distinct())
+    different = lambda df: df.filter(close(F.col("n"), F.col("m")) & (F.col("id") > F.col("b"))).select(F.col("id").alias("a"), "b").distinct()
+    pairs = cut_lineage(different(shared))
     links = cut_lineage(_verified(pairs, texts).unionByName(same))
     groups = connected(links)
 
+    # Then those without a common group yet meet the one before them, so that
+    # copies whose first one was no copy still find together in few steps.
+    before = lambda c: F.lag(c).over(ordered)
+    chain = shared.select("key", "id", "n").join(groups, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
+    chain = chain.select("id", "n", "component", before("id").alias("b"), before("n").alias("m"), before("component").alias("other")).filter("component <> other")
+    chain = cut_lineage(different(chain).join(pairs, ["a", "b"], "left_anti"))
+    pairs = pairs.unionByName(chain)
+    found = cut_lineage(_verified(chain, texts))
+    if not found.isEmpty():
+        links = links.unionByName(found)
+        groups = connected(links)
+
     # Sets that share a key but no group yet: every such pair is compared.
     placed = shared.select("key", "id", "n").join(groups, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("key")
