@@ -180,8 +180,10 @@ def target_encode(df: DataFrame, cols: Sequence[str], label: str, fit_filter: Co
     pair = long.groupBy("columna", "valor", "clase").agg(F.count(F.lit(1)).alias("_nck"))
     per_value = long.groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("_nc"))
     grid = per_value.crossJoin(bounded_broadcast(prior))
-    return (grid.join(pair, ["columna", "valor", "clase"], "left")
-                .select("columna", "valor", "clase",
+    # Missing values are a category like any other, so keys match null-safely.
+    on = [F.col(f"g.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ("columna", "valor", "clase")]
+    return (grid.alias("g").join(pair.alias("p"), on, "left")
+                .select("g.columna", "g.valor", "g.clase",
                         ((F.coalesce(F.col("_nck"), F.lit(0)) + smoothing * F.col("_p")) /
                          (F.col("_nc") + smoothing)).alias("tasa"),
                         F.col("_nc").alias("casos")))
@@ -202,7 +204,9 @@ def rebalance(df: DataFrame, label: str, id_col: str, target: int | None = None,
         tgt = counts.agg(F.lit(float(target)).alias("_t"))
     rates = counts.crossJoin(tgt).select(label, (F.col("_t") / F.col("_n")).alias("_rate"))
     joined = df.join(bounded_broadcast(rates), label)
-    u = split_hash(id_col, seed) / F.lit(float(2 ** 32))
+    # A hash of its own: rows that a seeded split chose have only some of the
+    # split's hash values.
+    u = F.pmod(F.xxhash64(id_col, F.lit(seed)), F.lit(1 << 32)) / F.lit(float(2 ** 32))
     whole = F.floor(F.col("_rate")).cast("int")
     frac = F.col("_rate") - whole
     copies = F.when(F.col("_rate") >= 1,

@@ -135,7 +135,7 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
         for i, c in enumerate(cols)])))
 
 
-def approx_quartiles(df: DataFrame, cols: Sequence[str] | None = None, err: float = 0.01,
+def approx_quartiles(df: DataFrame, cols: Sequence[str] | None = None, err: float = 0.001,
                      first: int = 5) -> DataFrame:
     """Approximate q1, median and q3 of numeric columns in one pass
     (``percentile_approx`` with accuracy 1/err; null and NaN excluded)."""
