@@ -31,6 +31,8 @@ from cuadrante.session import cut_lineage, ship_package
 SHINGLE_WORDS = 4
 # Similarity as a fraction of whole numbers: 85 of 100.
 SIMILAR, OF = 85, 100
+# Hash values by which shingles are counted.
+BUCKETS = 2 ** 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -145,6 +147,53 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(run, "a long, b long")
 
 
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many sets hold the shingles of each of ``BUCKETS`` hash values."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                held = np.concatenate([*shingle_sets(part["text"]), np.empty(0, np.uint64)])
+                total += np.bincount((held % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["bucket", "sets"])
+
+    found = texts.mapInArrow(run, "bucket long, sets long").groupBy("bucket").agg(F.sum("sets").alias("sets")).toArrow()
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[found["bucket"].to_numpy()] = found["sets"].to_numpy()
+    return counts
+
+
+def _rare_pairs(texts: DataFrame, placed: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of ``placed`` documents of different components, among
+    them all similar ones.
+
+    Here every shingle is a segment of its own, and the rarest are indexed.
+    Similar sets share one so early in this order that enough shingles follow
+    it in both; large groups of texts just below the threshold, which share
+    only frequent shingles, don't meet.
+    """
+    texts = texts.join(bounded_broadcast(placed.select("id")), "id", "left_semi")
+    counts = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sets = list(shingle_sets(part["text"]))
+                sizes = np.array([len(own) for own in sets], np.int64)
+                taken = (OF - SIMILAR) * sizes // OF + 1
+                rare = [own[np.lexsort((own, counts.value[(own % np.uint64(BUCKETS)).astype(np.int64)]))[:k]] for own, k in zip(sets, taken)]
+                follow = [np.arange(n, n - k, -1) for n, k in zip(sizes, taken)]
+                columns = [part["id"].take(pa.array(np.repeat(np.arange(len(sets)), taken))), pa.array(np.repeat(sizes, taken), pa.int32()), pa.array(np.concatenate(follow), pa.int32()), pa.array(np.concatenate(rare).view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "follow", "shingle"])
+
+    rare = texts.mapInArrow(run, "id long, n int, follow int, shingle long").join(bounded_broadcast(placed), "id")
+    x, y = rare.alias("x"), rare.alias("y")
+    enough = (OF + SIMILAR) * F.least("x.follow", "y.follow") >= SIMILAR * (F.col("x.n") + F.col("y.n"))
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & enough)
+    return met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id``, ``n_shingles`` and ``component_id`` of every document: the size
     of its set, and the smallest id that links reach.
@@ -182,13 +231,11 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
         links = links.unionByName(found)
         groups = connected(links)
 
-    # Sets that share a key but no group yet: every such pair is compared.
-    placed = shared.select("key", "id", "n").join(groups, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
+    # Sets that share a key but no group yet are matched by their rarest shingles.
+    placed = shared.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("key")
-    left = cut_lineage(placed.join(split, "key", "left_semi"))
-    other = left.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    rest = left.join(other, "key").filter((F.col("component") > F.col("other")) & close(F.col("n"), F.col("m")))
-    rest = cut_lineage(rest.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
+    left = placed.join(split, "key", "left_semi").select("id", "component").distinct().join(same.select(F.col("a").alias("id")), "id", "left_anti")
+    rest = cut_lineage(_rare_pairs(texts, cut_lineage(left)).join(pairs, ["a", "b"], "left_anti"))
     more = cut_lineage(_verified(rest, texts))
     if not more.isEmpty():
         groups = connected(links.unionByName(more))
