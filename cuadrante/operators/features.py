@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cuadrante.functions.calendar import calendar_parts, cyclical, parse_hour
 from cuadrante.functions.numeric import present, split_hash, split_label
 from cuadrante.operators.joins import bounded_broadcast
+from cuadrante.session import cut_lineage
 
 SPLIT_CUTS_60_20_20 = [(0.6, "entrenamiento"), (0.8, "validacion")]
 SPLIT_LAST = "prueba"
@@ -103,8 +104,8 @@ def frequency_encode(df: DataFrame, col: str, name: str = "densidad",
     """Attach each row's group size (null key gives null) and its min-max
     scaled value.  Group sizes are an aggregate joined back, not a window
     over the raw rows, so a hot key does not land in one task."""
-    counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))
-    out = df.join(counts, col, "left")
+    counts = cut_lineage(df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name)))
+    out = df.join(bounded_broadcast(counts), col, "left")
     if norm:
         b = counts.agg(F.min(name).alias("_lo"), F.max(name).alias("_hi"))
         out = out.crossJoin(b).withColumn(

@@ -22,16 +22,21 @@ from cuadrante.operators.joins import bounded_broadcast
 from cuadrante.session import cut_lineage
 
 
+def _last(h: Column, n: int) -> Column:
+    """The last ``n`` values, or all of a shorter history."""
+    return F.slice(h, F.greatest(F.lit(1), F.size(h) - n + 1), F.lit(n))
+
+
 def _arr_mean(h: Column, n: int) -> Column:
-    part = F.slice(h, -n, n)
+    part = _last(h, n)
     return F.aggregate(part, F.lit(0.0), lambda a, x: a + x) / F.size(part)
 
 
 def _arr_std(h: Column, n: int) -> Column:
-    part = F.slice(h, -n, n)
+    part = _last(h, n)
     m = F.aggregate(part, F.lit(0.0), lambda a, x: a + x) / F.size(part)
     ss = F.aggregate(part, F.lit(0.0), lambda a, x: a + (x - m) * (x - m))
-    return F.sqrt(ss / (F.size(part) - 1))
+    return F.coalesce(F.sqrt(F.try_divide(ss, F.size(part) - 1)), F.lit(0.0))
 
 
 def history_state(series: DataFrame, keys: Sequence[str], ds: str, y: str, length: int = 30) -> DataFrame:
@@ -49,9 +54,10 @@ def history_state(series: DataFrame, keys: Sequence[str], ds: str, y: str, lengt
 def step_features(state: DataFrame, ds: str, lags: Sequence[int], means: Sequence[int], stds: Sequence[int],
                   day_of_month: bool, calendar: DataFrame | None) -> DataFrame:
     """Features of the day after each key's last day, from its history,
-    defined exactly as in the supervised table."""
+    defined exactly as in the supervised table.  Histories shorter than a lag
+    use their mean for it."""
     day = F.date_add(F.col(ds), 1)
-    cols = [F.element_at("_h", -k).alias(f"lag_{k}") for k in lags]
+    cols = [F.coalesce(F.try_element_at("_h", F.lit(-k)), _arr_mean(F.col("_h"), k)).alias(f"lag_{k}") for k in lags]
     cols += [_arr_mean(F.col("_h"), n).alias(f"rolling_mean_{n}") for n in means]
     cols += [_arr_std(F.col("_h"), n).alias(f"rolling_std_{n}") for n in stds]
     out = state.select("*", day.alias("_next"), *cols)
@@ -80,7 +86,7 @@ def recursive_forecast(model: PipelineModel, series: DataFrame, keys: Sequence[s
         scored = model.transform(feats)
         pred = F.greatest(F.col("prediction"), F.lit(0.0))
         nxt = scored.select(*keys, F.col("_next").alias(ds),
-                            F.slice(F.concat("_h", F.array(pred)), -length, length).alias("_h"),
+                            _last(F.concat("_h", F.array(pred)), length).alias("_h"),
                             pred.alias(name))
         state = cut_lineage(nxt)
         outputs.append(state.select(*keys, ds, F.lit(step).alias("paso"), name))

@@ -33,11 +33,12 @@ REGRESSOR_PRESETS = {
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a training table at least the cluster's default parallelism in
-    partitions (a small input file scans as one partition, which would train
-    on one core); tables that already have as many are left alone."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    """Deal a training table out by a hash of its rows, about 100,000 to a
+    partition and at least eight partitions, each in hash order.  Seeded
+    sampling works per partition, so the same rows and seed give the same
+    model on any cluster."""
+    row = F.xxhash64(*df.columns)
+    return df.repartition(max(8, df.count() // 100_000), row).sortWithinPartitions(row)
 
 
 def regression_pipeline(features: Sequence[str], estimator, scale: bool = False,
@@ -201,7 +202,7 @@ def fit_mlp_early_stopping(train: DataFrame, valid: DataFrame, features: Sequenc
     layers = [len(features), *hidden, num_classes]
     tr = spread(train).cache()
     va = spread(valid).cache()
-    best = (float("inf"), None, 0, 0.0)
+    best = (float("inf"), None, 0)
     weights = None
     history = []
     try:
@@ -214,13 +215,13 @@ def fit_mlp_early_stopping(train: DataFrame, valid: DataFrame, features: Sequenc
             loss, acc = class_loss_accuracy(model, va, num_classes)
             history.append((c + 1, (c + 1) * chunk, loss, acc))
             if loss < best[0]:
-                best = (loss, model, (c + 1) * chunk, acc)
+                best = (loss, model, (c + 1) * chunk)
             elif c + 1 - best[2] // chunk >= patience:
                 break
     finally:
         tr.unpersist()
         va.unpersist()
-    return best[1], best[2], best[3], history, mlp_parameters(layers)
+    return best[1], best[2], max(h[3] for h in history), history, mlp_parameters(layers)
 
 
 def class_loss_accuracy(model: PipelineModel, df: DataFrame, num_classes: int, eps: float = 1e-15):

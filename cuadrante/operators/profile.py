@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from cuadrante.functions.numeric import pct
+from cuadrante.operators.joins import bounded_broadcast
+from cuadrante.operators.ranking import rank_global
+from cuadrante.session import cut_lineage
 
 NUMERIC_TYPES = ("int", "bigint", "float", "double")
 # Keywords (matched in lower-cased column names) that give a column a role.
@@ -154,14 +157,25 @@ def approx_quartiles(df: DataFrame, cols: Sequence[str] | None = None, err: floa
 
 def quantiles(df: DataFrame, col: str, ps: Sequence[float] = (0.25, 0.5, 0.75),
               keys: Sequence[str] = ()) -> DataFrame:
-    """Exact, linearly interpolated quantiles (per key).  Use on aggregated
-    series or bounded columns: the exact percentile holds the values."""
+    """Exact, linearly interpolated quantiles (per key).
+
+    Distinct values are counted and ranked over all tasks, and only the two
+    values around each quantile are kept, so no task holds them all.  Keys
+    without a value have null quantiles."""
     x = F.col(col).cast("double")
-    v = F.when(~F.isnan(x), x)
-    out = df.groupBy(*keys).agg(F.percentile(v, list(ps)).alias("_q"))
-    return out.select(*keys, F.posexplode("_q").alias("_i", "valor")) \
-              .withColumn("p", F.element_at(F.array(*[F.lit(float(p)) for p in ps]), F.col("_i") + 1)) \
-              .drop("_i")
+    counts = cut_lineage(df.groupBy(*keys, F.when(~F.isnan(x), x).alias("_x")).agg(F.count(F.lit(1)).alias("_c")))
+    sizes = counts.groupBy(*keys).agg(F.sum(F.when(F.col("_x").isNotNull(), F.col("_c")).otherwise(0)).alias("_n"))
+    wanted = sizes.select(*[F.col(k).alias(f"_w_{k}") for k in keys], F.explode(F.array(*[F.lit(float(p)) for p in ps])).alias("p"), "_n")
+    wanted = cut_lineage(wanted.withColumn("_at", F.col("p") * (F.col("_n") - 1)))
+    ranked = rank_global(counts.filter("_x is not null"), ["_x"], [F.col("_x")], value="_c", keys=keys, cumulative="_upto")
+    around = (F.col("_upto") > F.floor("_at")) & (F.col("_upto") - F.col("_c") <= F.ceil("_at"))
+    for k in keys:
+        around &= F.col(k).eqNullSafe(F.col(f"_w_{k}"))
+    part = F.col("_at") - F.floor("_at")
+    near = ranked.join(bounded_broadcast(wanted), around).groupBy(*keys, "p").agg(
+        (F.min("_x") * (1 - F.first(part)) + F.max("_x") * F.first(part)).alias("valor"))
+    empty = wanted.filter("_n = 0").select(*[F.col(f"_w_{k}").alias(k) for k in keys], "p", F.lit(None).cast("double").alias("valor"))
+    return near.unionByName(empty)
 
 
 def cardinality_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -26,19 +26,18 @@ def scored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("split") != "futuro") & F.col("real").isNotNull() & F.col("pronostico").isNotNull())
 
 
-def probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate-class rows with repeated rows counted once."""
+def probabilities(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
+    """Candidate-class rows (of one split) with repeated rows counted once."""
+    rows = load_table(spark, data_dir, "puntajes")
+    if split:
+        rows = rows.filter(F.col("split") == split)
     # Hashing on the case first lets the de-duplication, the per-case
     # window and the per-case grouping share one shuffle.
-    return (load_table(spark, data_dir, "puntajes").repartition("modelo", "id_carpeta")
-            .dropDuplicates(["modelo", "id_carpeta", "clase"]))
+    return rows.repartition("modelo", "id_carpeta").dropDuplicates(["modelo", "id_carpeta", "clase"])
 
 
 def cases(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
-    p = probabilities(spark, data_dir)
-    if split:
-        p = p.filter(F.col("split") == split)
-    return M.case_table(p, ["modelo", "id_carpeta"])
+    return M.case_table(probabilities(spark, data_dir, split), ["modelo", "id_carpeta"])
 
 
 def latest_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +120,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_vs_rest_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-vs-rest AUC of every class's probability with the macro mean."""
-    p = probabilities(spark, data_dir).filter((F.col("split") == "prueba") & F.col("probabilidad").isNotNull())
+    p = probabilities(spark, data_dir, "prueba").filter(F.col("probabilidad").isNotNull())
     scored = p.select("modelo", "clase", (F.col("clase_real") == F.col("clase")).cast("int").alias("y"),
                       "probabilidad")
     per = M.roc_auc(scored, "y", "probabilidad", ["modelo", "clase"])

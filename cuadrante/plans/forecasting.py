@@ -321,7 +321,7 @@ def regressor_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         for name, est, grid in (
             ("lineal", LinearRegression(), ParamGridBuilder().addGrid(LinearRegression.regParam, [0.0, 0.1, 1.0]).build()),
-            ("gbt", GBTRegressor(seed=42, maxIter=20),
+            ("gbt", GBTRegressor(seed=42, maxIter=30),
              ParamGridBuilder().addGrid(GBTRegressor.maxDepth, [2, 3]).build()),
         ):
             pipe = MD.regression_pipeline(FEATURES_17, est, scale=(name == "lineal"))

@@ -83,7 +83,7 @@ def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten cells whose 3 × 3 neighbourhood holds the most incidents."""
-    return hotspots(density_grid(spark, data_dir), 10)
+    return hotspots(cut_lineage(density_grid(spark, data_dir)), 10)
 
 
 def label_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
                      *[c.alias(n) for n, c in FE.incident_feature_exprs().items()])
     coord = cut_lineage(base.agg(*[F.avg(c).alias(f"_mu_{c}") for c in ("latitud", "longitud")],
                                  *[F.stddev_samp(c).alias(f"_sd_{c}") for c in ("latitud", "longitud")]))
-    sizes = cut_lineage(base.filter(F.col("alcaldia_hecho").isNotNull()).groupBy("alcaldia_hecho")
+    sizes = cut_lineage(base.filter(_train() & F.col("alcaldia_hecho").isNotNull()).groupBy("alcaldia_hecho")
                             .agg(F.count(F.lit(1)).alias("densidad_alcaldia")))
     size_b = sizes.agg(F.min("densidad_alcaldia").alias("_dlo"), F.max("densidad_alcaldia").alias("_dhi"))
     codes = cut_lineage(FE.label_dictionary(base, list(ENCODED)))

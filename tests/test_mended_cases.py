@@ -1,10 +1,11 @@
-"""Missing categories, resampling after a seeded split, and exact CSV text."""
+"""Missing categories, resampling after a seeded split, exact CSV text, short
+series and quantiles of keys with few or no values."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cuadrante.operators import features
+from cuadrante.operators import features, forecast, models, profile
 from cuadrante.sources import files
 
 
@@ -26,3 +27,23 @@ def test_csv_keeps_spaces_empty_text_and_nulls(spark, tmp_path):
     rows = {(1, " outer "), (2, ""), (3, None), (4, 'quo"te, comma')}
     files.write_csv(spark.createDataFrame(list(rows), "id long, texto string"), str(tmp_path / "csv"))
     assert {tuple(r) for r in files.read_csv(spark, str(tmp_path / "csv"), "id long, texto string").collect()} == rows
+
+
+def test_short_series_are_forecast_beside_long_ones(spark):
+    rows = spark.sql("""select k, date_add(date'2024-01-01', i) as fecha, 5 + i % 7 as n
+                        from values ('long', 90), ('short', 10), ('one', 1) as t(k, days), lateral explode(sequence(0, days - 1)) as e(i)""")
+    lags = [1, 2, 3, 4, 5, 6, 7, 14, 30]
+    names = [f"lag_{k}" for k in lags] + ["rolling_mean_7", "rolling_std_7", "month"]
+    train = spark.range(50).select("id", *[(F.col("id") % (i + 2)).cast("double").alias(c) for i, c in enumerate(names)])
+    model = models.fit_regressor(train, names, "lag_1", "lineal")
+    out = forecast.recursive_forecast(model, rows, ["k"], steps=3).groupBy("k").agg(
+        F.count(F.when(~F.isnan("pronostico"), F.col("pronostico"))).alias("n")).collect()
+    assert {tuple(r) for r in out} == {("long", 3), ("short", 3), ("one", 3)}
+
+
+def test_quantiles_per_key(spark):
+    rows = [("a", float(x)) for x in (1, 1, 2, 10)] + [(None, 3.0), ("b", None), ("b", float("nan"))]
+    got = profile.quantiles(spark.createDataFrame(rows, "k string, x double"), "x", (0.25, 0.5, 1.0), ["k"])
+    assert {tuple(r) for r in got.select("k", "p", "valor").collect()} == {
+        ("a", 0.25, 1.0), ("a", 0.5, 1.5), ("a", 1.0, 10.0), (None, 0.25, 3.0), (None, 0.5, 3.0), (None, 1.0, 3.0),
+        ("b", 0.25, None), ("b", 0.5, None), ("b", 1.0, None)}
