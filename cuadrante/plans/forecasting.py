@@ -167,9 +167,13 @@ def arima_order_selection(spark: SparkSession, data_dir: str, max_p: int = 3, ma
     with the lowest AIC.  Moving-average terms follow Hannan-Rissanen: a long
     autoregression gives residual estimates, then every (p, q) is a least
     squares fit on lagged values and lagged residuals.  All candidate fits
-    share one grouped aggregate of normal-equation sums per (key, p, q)."""
+    share one grouped aggregate of normal-equation sums per (key, p, q).
+
+    A borough whose series is too short for the long autoregression has one
+    row without orders."""
     from pyspark.sql import Window
-    s = _borough_with_exog(spark, data_dir).filter(_before(TEST_START))
+    every = _borough_with_exog(spark, data_dir)
+    s = every.filter(_before(TEST_START))
     lags = tuple(range(1, long_ar + 1))
     design = FC.seasonal_design(s, ["alcaldia"], "fecha", "n", (), ar=lags, sar=())
     coefs = FC.fit_seasonal_ar(design, ["alcaldia"], (), lags, F.lit(True))
@@ -211,8 +215,9 @@ def arima_order_selection(spark: SparkSession, data_dir: str, max_p: int = 3, ma
         return pd.DataFrame([{"alcaldia": r["alcaldia"], "p": p, "q": q, "aic": a, "elegido": (p, q) == best[:2],
                               "n": int(n)} for p, q, a in out])
 
-    return moments.groupBy("alcaldia").applyInPandas(
+    chosen = moments.groupBy("alcaldia").applyInPandas(
         choose, "alcaldia string, p int, q int, aic double, elegido boolean, n bigint")
+    return every.select("alcaldia").distinct().join(chosen, "alcaldia", "left").select(chosen.columns)
 
 
 # ------------------------------------------------------- model selection

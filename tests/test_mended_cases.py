@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cuadrante.operators import features, forecast, models, profile
+from cuadrante.plans import forecasting, timeseries
 from cuadrante.sources import files
+from cuadrante.sources.tables import load_table
 
 
 def test_rates_of_a_missing_value_sum_to_one(spark):
@@ -47,3 +49,14 @@ def test_quantiles_per_key(spark):
     assert {tuple(r) for r in got.select("k", "p", "valor").collect()} == {
         ("a", 0.25, 1.0), ("a", 0.5, 1.5), ("a", 1.0, 10.0), (None, 0.25, 3.0), (None, 0.5, 3.0), (None, 1.0, 3.0),
         ("b", 0.25, None), ("b", 0.5, None), ("b", 1.0, None)}
+
+
+def test_boroughs_with_short_series_keep_a_row_without_orders(spark, small_dir, tmp_path):
+    rows = load_table(spark, small_dir, "carpetas")
+    longest, short = [r[0] for r in rows.groupBy(timeseries.BOROUGH).count().na.drop().orderBy(F.desc("count")).limit(2).collect()]
+    kept = (F.col(timeseries.BOROUGH) == longest) | ((F.col(timeseries.BOROUGH) == short) & F.col("fecha_hecho").between("2020-01-01", "2020-01-31"))
+    rows.filter(kept).write.parquet(str(tmp_path / "carpetas.parquet"))
+    load_table(spark, small_dir, "festivos").write.parquet(str(tmp_path / "festivos.parquet"))
+    out = forecasting.arima_order_selection(spark, str(tmp_path)).collect()
+    assert sum(r.elegido for r in out if r.alcaldia == longest) == 1
+    assert [(r.p, r.q, r.elegido) for r in out if r.alcaldia == short] == [(None, None, None)]
