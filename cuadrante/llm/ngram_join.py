@@ -234,7 +234,9 @@ def similar_groups(df: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     # Sets that share a key but no group yet are matched by their rarest shingles.
     placed = shared.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("key")
-    left = placed.join(split, "key", "left_semi").select("id", "component").distinct().join(same.select(F.col("a").alias("id")), "id", "left_anti")
+    left = placed.join(split, "key", "left_semi").select("id", "component").distinct()
+    # One copy of each set will do, among those that have keys.
+    left = left.join(docs, "id").groupBy("set").agg(F.min(F.struct("id", "component")).alias("kept")).select("kept.*").distinct()
     rest = cut_lineage(_rare_pairs(texts, cut_lineage(left)).join(pairs, ["a", "b"], "left_anti"))
     more = cut_lineage(_verified(rest, texts))
     if not more.isEmpty():
