@@ -26,8 +26,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents with nearly equal text, the first stays."""
-    return ngram_join.keep_one(docs)
+    """Of documents that share four fifths of their five-word runs, the first stays."""
+    return ngram_join.keep_one(docs, words=5, similar=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
