@@ -1,6 +1,8 @@
 """Packing documents into training windows next to what they are about.
 
-Every task holds a shard of the documents and a BM25 inverted index over it.
+Documents are first dealt out in the order of their heaviest BM25 terms, which
+brings those on the same matters together from the whole corpus.  Every task
+holds a shard of them and a BM25 inverted index over it.
 A seed document opens a window, the index returns its most similar unused
 neighbours, and they fill the window.  What does not fit opens or fills a later
 window, so no window but a task's last few has room left.
@@ -72,6 +74,26 @@ def document_frequency(coded: DataFrame, size: int) -> tuple[np.ndarray, float]:
     return counts[:size], counts[size] / max(1, counts[size + 1])
 
 
+def by_matter(coded: DataFrame, weights: np.ndarray, mean: float) -> DataFrame:
+    """The encoded documents in ranges of their two heaviest terms.  A term of
+    very many documents is split by the second one, then by id."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            heaviest = []
+            for ids in batch["ids"]:
+                own = np.frombuffer(ids.as_buffer(), "<u4")
+                term, often = np.unique(own, return_counts=True)
+                score = weights[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * len(own) / mean))
+                best = term[np.argsort(-score, kind="stable")[:2]]
+                heaviest.append((int(best[0]), int(best[-1])))
+            first, second = (pa.array([h[k] for h in heaviest], pa.int64()) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["ids"], first, second], ["id", "ids", "first", "second"])
+
+    order = ["first", "second", "id"]
+    dealt = coded.mapInArrow(run, "id long, ids binary, first long, second long").repartitionByRange(*order)
+    return dealt.sortWithinPartitions(*order).select("id", "ids")
+
+
 class Shard:
     """A BM25 index over some documents, which are used up piece by piece."""
 
@@ -208,7 +230,7 @@ def pack(df: DataFrame, path: str, id: str = "doc_id", text: str = "text") -> Da
         if rest:
             yield rows(list(powers(rest)))
 
-    return coded.mapInArrow(run, PIECES).withColumnRenamed("id", id)
+    return by_matter(coded, weights, mean).mapInArrow(run, PIECES).withColumnRenamed("id", id)
 
 
 def packed_pieces(spark, data_dir: str) -> DataFrame:
