@@ -79,8 +79,8 @@ def scan(df: DataFrame, text: str = "text", notices: dict[str, str] | None = Non
     by_rank = sorted(vocabulary, key=order.get)
 
     def holds(stretch: Column, label: str) -> Column:
-        """Prefix, length and positional filters, then the exact overlap of a
-        stretch's sorted ranks with the notice's."""
+        """Length and prefix filters, then the exact overlap of a stretch's
+        sorted ranks with the notice's."""
         own, least = ranks[label], need[label]
         prefix = F.array(*map(F.lit, own[:len(own) - least + 1]))
         return (F.size(stretch) >= least) & F.arrays_overlap(stretch, prefix) & (share(stretch, label) >= least / len(own))
