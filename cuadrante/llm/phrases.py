@@ -23,9 +23,12 @@ from cuadrante.llm.bpe import slices
 from cuadrante.operators.ranking import top_k_per_group
 from cuadrante.session import cut_lineage, ship_package
 
-# Text mined at once.  With over `support` shards a language, the local support
-# is one occurrence and the first step no longer narrows the second.
-SHARD_BYTES = 24 << 20
+# Text mined at once is this much or up to twice as much.  With over `support`
+# shards a language, the local support is one occurrence and the first step no
+# longer narrows the second.
+SHARD_BYTES = 20 << 20
+# Phrases that a task hands on at once.
+ROWS = 100_000
 # 16 MB to every task, at any size of the input.
 BITMAP_BITS = 1 << 27
 
@@ -38,55 +41,62 @@ BYTES[list(b".,;:!?\n\x0b\x0c\r")] = 10
 
 
 def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
-    """The ``text`` of every ``lang`` in runs of rows with about SHARD_BYTES."""
-    held, size = [], 0
+    """The ``text`` of every ``lang`` in runs of rows with one to two times
+    SHARD_BYTES; only a task with less text than that has a smaller one."""
+    held: list[tuple[int, pa.RecordBatch]] = []
 
-    def by_language() -> Iterator[tuple[str, pa.Array]]:
-        table = pa.Table.from_batches(held).combine_chunks()
+    def by_language(parts: list[tuple[int, pa.RecordBatch]]) -> Iterator[tuple[str, pa.Array]]:
+        table = pa.Table.from_batches([part for _, part in parts]).combine_chunks()
         for lang in pc.unique(table["lang"]).to_pylist():
             yield lang, table.filter(pc.equal(table["lang"], lang))["text"].combine_chunks()
 
     for batch in batches:
-        for part in slices(batch, "text", SHARD_BYTES):
-            own = pc.sum(pc.binary_length(part.column("text"))).as_py() or 0
-            if held and size + own > SHARD_BYTES:
-                yield from by_language()
-                held, size = [], 0
-            held.append(part)
-            size += own
+        for part in slices(batch, "text", SHARD_BYTES // 4):
+            held.append((pc.sum(pc.binary_length(part.column("text"))).as_py() or 0, part))
+            if sum(size for size, _ in held) >= 2 * SHARD_BYTES:
+                full = int(np.searchsorted(np.cumsum([size for size, _ in held]), SHARD_BYTES)) + 1
+                yield from by_language(held[:full])
+                held = held[full:]
     if held:
-        yield from by_language()
+        yield from by_language(held)
+
+
+def borders_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes, one text after another, and where words start and end."""
+    texts = pc.binary_join_element_wise(texts, "", "\n")
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    data = BYTES[np.frombuffer(data, np.uint8)[ends[0]:ends[-1]]]
+    change = np.flatnonzero(np.diff((data != 32) & (data != 10), prepend=False))
+    return data, change[::2], change[1::2]
 
 
 def words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words in order, and whether each begins a piece."""
-    texts = pc.binary_join_element_wise(pc.fill_null(texts, ""), "", "\n")
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-    _, offsets, data = texts.buffers()
-    borders = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1]
-    data = BYTES[np.frombuffer(data, np.uint8)[borders[0]:borders[-1]]]
-    solid = (data != 32) & (data != 10)
-    change = np.flatnonzero(np.diff(solid, prepend=False))
-    starts, ends = change[::2], change[1::2]
+    data, starts, ends = borders_of(texts)
     piece = np.searchsorted(np.flatnonzero(data == 10), starts)
-    letters = data[solid]
     sizes = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
+    letters = data[(data != 32) & (data != 10)]
     words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(sizes), pa.py_buffer(letters))
     return words.dictionary_encode(), np.diff(piece, prepend=-1) != 0
 
 
 def grow(word: np.ndarray, fresh: np.ndarray, longest: int, keep: Callable) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each length, one place and the number of occurrences of the phrases
-    that ``keep(length, places, counts)`` accepts.  A phrase is only looked at
+    that ``keep(length, places, counts)`` accepts; words are numbered from 0.  A phrase is only looked at
     where the two phrases that are one word shorter were accepted."""
-    at, key = np.arange(len(word), dtype=np.int32), word.astype(np.int64)
+    at = np.arange(len(word), dtype=np.int32)
     for length in range(1, longest + 1):
         if not len(at):
             return
-        _, first, phrase, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-        good = keep(length, at[first], count)
-        yield length, at[first][good], count[good]
+        if length == 1:
+            phrase, count = word, np.bincount(word)
+        else:
+            _, phrase, count = np.unique(key, return_inverse=True, return_counts=True)
+        place = np.empty(len(count), np.int32)
+        place[phrase] = at
+        good = keep(length, place, count)
+        yield length, place[good], count[good]
         number = np.cumsum(good, dtype=np.int32) - 1
         name = np.full(len(word) + 1, -1, np.int32)
         name[at] = np.where(good, number, -1)[phrase]
@@ -97,6 +107,10 @@ def grow(word: np.ndarray, fresh: np.ndarray, longest: int, keep: Callable) -> I
         key = name[at].astype(np.int64) * (int(good.sum()) + 1) + name[at + 1]
 
 
+def parts(table: pa.Table) -> list[pa.RecordBatch]:
+    return table.to_batches(max_chunksize=ROWS)
+
+
 def hashes(dictionary: pa.StringArray) -> np.ndarray:
     """A 64-bit hash of every word, the same in every shard."""
     _, offsets, data = dictionary.buffers()
@@ -127,12 +141,12 @@ def frequent(docs: DataFrame, support: int, longest: int) -> tuple[DataFrame, Da
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in shards(batches):
-            yield pa.RecordBatch.from_pydict({"lang": [lang], "n": [len(words_of(texts)[0])], "size": [pc.sum(pc.binary_length(texts)).as_py()]})
+            yield pa.RecordBatch.from_pydict({"lang": [lang], "n": [len(borders_of(texts)[1])], "size": [pc.sum(pc.binary_length(texts)).as_py()]})
 
     totals = cut_lineage(docs.mapInArrow(measure, "lang string, n long, size long").groupBy("lang").agg(F.sum("n").alias("n"), F.sum("size").alias("size")).filter("n > 0"))
     size = totals.agg(F.sum("size")).first()[0] or 0
     # Fewer, fuller shards have a higher local support.
-    docs = docs.coalesce(max(spark.sparkContext.defaultParallelism, size // SHARD_BYTES + 1)).join(F.broadcast(totals.select("lang", "n")), "lang")
+    docs = docs.coalesce(max(spark.sparkContext.defaultParallelism, 2 * size // (3 * SHARD_BYTES))).join(F.broadcast(totals.select("lang", "n")), "lang")
 
     def mine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = {}
@@ -147,7 +161,7 @@ def frequent(docs: DataFrame, support: int, longest: int) -> tuple[DataFrame, Da
             if len(words):
                 local, word_hash = -(-support * len(words) // total[lang]), hashes(words.dictionary)[words.indices.to_numpy()]
                 for length, places, _ in grow(words.indices.to_numpy(), fresh, longest, lambda length, places, count: count >= local):
-                    yield pa.RecordBatch.from_pydict({"bit": bits_of(lang, word_hash, places, length) + 1})  # the bitmap functions count from 1
+                    yield from parts(pa.table({"bit": bits_of(lang, word_hash, places, length) + 1}))  # the bitmap functions count from 1
 
     found = docs.mapInArrow(mine, "bit long").groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
@@ -168,7 +182,7 @@ def frequent(docs: DataFrame, support: int, longest: int) -> tuple[DataFrame, Da
 
                 for length, places, found in grow(index, fresh, longest, known):
                     phrase = pc.binary_join_element_wise(*[names.take(pa.array(index[places + k])) for k in range(length)], " ")
-                    yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(places)), phrase, pa.array(np.full(len(places), length, np.int32)), pa.array(found)], ["lang", "phrase", "words", "f"])
+                    yield from parts(pa.table({"lang": pa.repeat(lang, len(places)), "phrase": phrase, "words": np.full(len(places), length, np.int32), "f": found}))
 
     counts = docs.mapInArrow(count, "lang string, phrase string, words int, f long").groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f"))
     return cut_lineage(counts.filter(F.col("f") >= support)), totals.select("lang", "n")
