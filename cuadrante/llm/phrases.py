@@ -1,11 +1,13 @@
 """Phrases whose words occur together far more often than chance has it.
 
-A phrase that reaches the support in all texts reaches a proportional share of
-it in at least one shard of them.  So each shard is first mined alone, at its
-lower local support, growing phrases word by word from shorter frequent ones.
-The union of what the shards find is then counted in all texts.  The union
-travels as a bitmap of hashes, whose size does not depend on the texts; a
-phrase that it lets through by accident is counted too and falls at the support.
+Each shard of the texts is mined alone, at a local support that is its share of
+half the support, growing phrases word by word from shorter frequent ones.  A
+phrase that reaches the support in all texts exceeds these local supports, taken
+together, by at least the other half.  So the shards add up by how much each of
+their phrases exceeds the local support, and the phrases that reach half the
+support are then counted in all texts.  The sums are kept by the phrases' hashes
+in a table whose size does not depend on the texts; a phrase that comes through
+by an accident of hashing is counted too and falls at the support.
 """
 
 from __future__ import annotations
@@ -23,14 +25,17 @@ from cuadrante.llm.bpe import slices
 from cuadrante.operators.ranking import top_k_per_group
 from cuadrante.session import cut_lineage, ship_package
 
-# Text mined at once is this much or up to twice as much.  With over `support`
-# shards a language, the local support is one occurrence and the first step no
-# longer narrows the second.
-SHARD_BYTES = 20 << 20
-# Phrases that a task hands on at once.
+# Text mined at once is this much or up to twice as much.
+SHARD_BYTES = 16 << 20
+# A task mines one shard after another, up to this much text.  It adds up their
+# counts before it hands them on, as long as it has fewer phrases than this.
+TASK_BYTES, HELD_PHRASES = 1 << 30, 1_500_000
+# Rows that a task hands on at once.
 ROWS = 100_000
-# 16 MB to every task, at any size of the input.
-BITMAP_BITS = 1 << 27
+# Sums by hash, and how many of them one row holds.  As bits, they go to every
+# task in 4 MB.  They are told apart well up to some billions of words; beyond
+# that, more phrases are counted than need be.
+SUMS, SUMS_IN_ROW = 1 << 25, 1 << 12
 
 # What each byte becomes: letters A-Z lose their case, a tab parts words like a
 # space, and .,;:!? and the bytes 10 to 13 part pieces like a line feed.
@@ -111,6 +116,11 @@ def parts(table: pa.Table) -> list[pa.RecordBatch]:
     return table.to_batches(max_chunksize=ROWS)
 
 
+def add_up(new: list[pa.Table], added: pa.Table | None) -> pa.Table:
+    sums = pa.concat_tables([*new, added] if added else new).group_by(["lang", "phrase", "words"]).aggregate([("f", "sum")])
+    return sums.rename_columns(["lang", "phrase", "words", "f"])
+
+
 def hashes(dictionary: pa.StringArray) -> np.ndarray:
     """A 64-bit hash of every word, the same in every shard."""
     _, offsets, data = dictionary.buffers()
@@ -121,13 +131,13 @@ def hashes(dictionary: pa.StringArray) -> np.ndarray:
     return np.add.reduceat((data + np.uint64(1)) * powers[inside], borders[:-1] - borders[0])
 
 
-def bits_of(lang: str, word_hash: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
-    """The bitmap position of the phrase of ``length`` words at each place."""
+def hash_of(lang: str, word_hash: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the phrase of ``length`` words at each place."""
     mixed = np.full(len(places), int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little"), np.uint64)
     for k in range(length):
         mixed = (mixed ^ word_hash[places + k]) * np.uint64(0xBF58476D1CE4E5B9)
         mixed ^= mixed >> np.uint64(29)
-    return (mixed % np.uint64(BITMAP_BITS)).astype(np.int64)
+    return (mixed % np.uint64(SUMS)).astype(np.int64)
 
 
 def frequent(docs: DataFrame, support: int, longest: int) -> tuple[DataFrame, DataFrame]:
@@ -145,11 +155,14 @@ def frequent(docs: DataFrame, support: int, longest: int) -> tuple[DataFrame, Da
 
     totals = cut_lineage(docs.mapInArrow(measure, "lang string, n long, size long").groupBy("lang").agg(F.sum("n").alias("n"), F.sum("size").alias("size")).filter("n > 0"))
     size = totals.agg(F.sum("size")).first()[0] or 0
-    # Fewer, fuller shards have a higher local support.
-    docs = docs.coalesce(max(spark.sparkContext.defaultParallelism, 2 * size // (3 * SHARD_BYTES))).join(F.broadcast(totals.select("lang", "n")), "lang")
+    # Few tasks add up the counts of many shards.
+    docs = docs.coalesce(max(spark.sparkContext.defaultParallelism, size // TASK_BYTES + 1)).join(F.broadcast(totals.select("lang", "n")), "lang")
+
+    shared, rest = support // 2, support - support // 2
+    kind = np.uint8 if rest < 256 else np.int64
 
     def mine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = {}
+        total, sums = {}, np.zeros(SUMS, kind)
 
         def noted() -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -159,17 +172,28 @@ def frequent(docs: DataFrame, support: int, longest: int) -> tuple[DataFrame, Da
         for lang, texts in shards(noted()):
             words, fresh = words_of(texts)
             if len(words):
-                local, word_hash = -(-support * len(words) // total[lang]), hashes(words.dictionary)[words.indices.to_numpy()]
-                for length, places, _ in grow(words.indices.to_numpy(), fresh, longest, lambda length, places, count: count >= local):
-                    yield from parts(pa.table({"bit": bits_of(lang, word_hash, places, length) + 1}))  # the bitmap functions count from 1
-
-    found = docs.mapInArrow(mine, "bit long").groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for part, bits in found.collect():
-        bitmap[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
-    union = spark.sparkContext.broadcast(bitmap)
+                local, word_hash = shared * len(words) // total[lang], hashes(words.dictionary)[words.indices.to_numpy()]
+                for length, places, found in grow(words.indices.to_numpy(), fresh, longest, lambda length, places, count: count > local):
+                    code = hash_of(lang, word_hash, places, length)
+                    order = np.argsort(code)
+                    code, start = np.unique(code[order], return_index=True)
+                    if len(code):
+                        sums[code] = np.minimum(sums[code] + np.add.reduceat(found[order] - local, start), rest)
+        rows = sums.reshape(-1, SUMS_IN_ROW)
+        some = np.flatnonzero(rows.any(1))
+        yield from parts(pa.table({"row": some, "sums": pa.array([rows[i].tobytes() for i in some], pa.binary())}))
+
+    def reach(key: tuple, table: pa.Table) -> pa.Table:
+        sums = sum(np.frombuffer(x, kind).astype(np.int64) for x in table["sums"].to_pylist())
+        return pa.table({"row": table["row"][:1], "bits": [np.packbits(sums >= rest, bitorder="little").tobytes()]})
+
+    found = np.zeros((SUMS // SUMS_IN_ROW, SUMS_IN_ROW // 8), np.uint8)
+    for row, bits in docs.mapInArrow(mine, "row long, sums binary").groupBy("row").applyInArrow(reach, "row long, bits binary").collect():
+        found[row] = np.frombuffer(bits, np.uint8)
+    union = spark.sparkContext.broadcast(found.ravel())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        added, new = None, []
         for lang, texts in shards(b.select(["lang", "text"]) for b in batches):
             words, fresh = words_of(texts)
             if len(words):
@@ -177,12 +201,19 @@ def frequent(docs: DataFrame, support: int, longest: int) -> tuple[DataFrame, Da
                 word_hash = hashes(names)[index]
 
                 def known(length: int, places: np.ndarray, _) -> np.ndarray:
-                    bit = bits_of(lang, word_hash, places, length)
+                    bit = hash_of(lang, word_hash, places, length)
                     return union.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
 
                 for length, places, found in grow(index, fresh, longest, known):
                     phrase = pc.binary_join_element_wise(*[names.take(pa.array(index[places + k])) for k in range(length)], " ")
-                    yield from parts(pa.table({"lang": pa.repeat(lang, len(places)), "phrase": phrase, "words": np.full(len(places), length, np.int32), "f": found}))
+                    new.append(pa.table({"lang": pa.repeat(lang, len(places)), "phrase": phrase, "words": np.full(len(places), length, np.int32), "f": found}))
+            if sum(map(len, new)) >= HELD_PHRASES:
+                added, new = add_up(new, added), []
+                if len(added) >= HELD_PHRASES:
+                    yield from parts(added)
+                    added = None
+        if new or added:
+            yield from parts(add_up(new, added))
 
     counts = docs.mapInArrow(count, "lang string, phrase string, words int, f long").groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f"))
     return cut_lineage(counts.filter(F.col("f") >= support)), totals.select("lang", "n")
