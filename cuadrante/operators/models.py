@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (FMRegressor, GBTRegressor, LinearRegression,
@@ -34,11 +33,11 @@ REGRESSOR_PRESETS = {
 
 def spread(df: DataFrame) -> DataFrame:
     """Deal a training table out by a hash of its rows, about 100,000 to a
-    partition and at least eight partitions, each in hash order.  Seeded
+    partition, each in hash order.  Seeded
     sampling works per partition, so the same rows and seed give the same
     model on any cluster."""
     row = F.xxhash64(*df.columns)
-    return df.repartition(max(8, df.count() // 100_000), row).sortWithinPartitions(row)
+    return df.repartition(df.count() // 100_000 + 1, row).sortWithinPartitions(row)
 
 
 def regression_pipeline(features: Sequence[str], estimator, scale: bool = False,
@@ -189,41 +188,6 @@ def classifier_pipeline(features: Sequence[str], estimator, label: str = "label"
                                             handleInvalid="keep"), estimator])
 
 
-def mlp_parameters(layers: Sequence[int]) -> int:
-    return int(sum(a * b + b for a, b in zip(layers[:-1], layers[1:])))
-
-
-def fit_mlp_early_stopping(train: DataFrame, valid: DataFrame, features: Sequence[str], num_classes: int,
-                           hidden: Sequence[int] = (256, 128, 64), chunk: int = 25, patience: int = 2,
-                           max_chunks: int = 8, seed: int = 42):
-    """Multiclass network trained in chunks of L-BFGS iterations, each chunk
-    warm-started from the previous weights; stops once validation loss has
-    not improved for ``patience`` chunks and keeps the best weights."""
-    layers = [len(features), *hidden, num_classes]
-    tr = spread(train).cache()
-    va = spread(valid).cache()
-    best = (float("inf"), None, 0)
-    weights = None
-    history = []
-    try:
-        for c in range(max_chunks):
-            est = MultilayerPerceptronClassifier(layers=layers, maxIter=chunk, seed=seed, blockSize=128)
-            if weights is not None:
-                est.setInitialWeights(weights)
-            model = classifier_pipeline(features, est).fit(tr)
-            weights = last_stage(model).weights
-            loss, acc = class_loss_accuracy(model, va, num_classes)
-            history.append((c + 1, (c + 1) * chunk, loss, acc))
-            if loss < best[0]:
-                best = (loss, model, (c + 1) * chunk)
-            elif c + 1 - best[2] // chunk >= patience:
-                break
-    finally:
-        tr.unpersist()
-        va.unpersist()
-    return best[1], best[2], max(h[3] for h in history), history, mlp_parameters(layers)
-
-
 def class_loss_accuracy(model: PipelineModel, df: DataFrame, num_classes: int, eps: float = 1e-15):
     """Mean −ln p(true class) (floored at eps) and accuracy of a fitted
     probabilistic classifier."""

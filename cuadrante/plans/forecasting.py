@@ -19,7 +19,7 @@ from cuadrante.operators.features import minmax_bounds, minmax_inverse, minmax_s
 from cuadrante.plans.timeseries import borough_series, city_series, supervised_table, usable_series
 from cuadrante.session import scratch_path
 from cuadrante.sources.models import load_model, save_model
-from cuadrante.sources.results import log_results, metrics_to_long
+from cuadrante.sources.results import log_run
 from cuadrante.sources.tables import load_table
 
 TEST_START = "2024-01-01"
@@ -46,10 +46,6 @@ def _metrics(pred: DataFrame, y: str = Y, by=()) -> DataFrame:
     return M.regression_metrics(pred, y, "prediccion", list(by)).select(*by, "mae", "rmse", "r2", "mape")
 
 
-def _log(spark: SparkSession, rows: DataFrame, folder: str) -> None:
-    log_results(rows, f"{folder}/resultados")
-
-
 # ---------------------------------------------------------------- regressors
 
 def daily_forecast_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +60,7 @@ def daily_forecast_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = table.filter(_before(TEST_START)), table.filter(_on_or_after(TEST_START))
     fit_part, valid = train.filter(_before(VALID_START)), train.filter(_on_or_after(VALID_START))
     results, best, models = [], None, {}
-    for run_id, kind in enumerate(("lineal", "bosque", "gbt"), start=1):
+    for kind in ("lineal", "bosque", "gbt"):
         model = MD.fit_regressor(train, FEATURES_16, Y, kind)
         models[kind] = model
         val_r2 = _metrics(MD.predict(MD.fit_regressor(fit_part, FEATURES_16, Y, kind), valid)).first().r2
@@ -73,7 +69,7 @@ def daily_forecast_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
         scored = MD.predict(model, table).withColumn(
             "split", F.when(_on_or_after(TEST_START), "prueba").otherwise("entrenamiento"))
         per_split = _metrics(scored, by=["split"])
-        _log(spark, metrics_to_long(per_split, run_id, kind, "pronostico", split_col="split"), folder)
+        log_run(per_split, kind, "pronostico", split_col="split")
         results.append(_metrics(MD.predict(model, test)).select(F.lit(kind).alias("modelo"), "*"))
     if best is not None:
         fc = FC.recursive_forecast(models[best[0]], city_series(spark, data_dir), ds="fecha", y=Y, steps=12,
@@ -359,10 +355,15 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------- sequences
 
-def next_day_sequence_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A forest regressor on the previous 30 min-max scaled daily counts
-    (bounds from the first 70% of days), samples split 70/15/15 in time
-    order; test-day predictions in original units."""
+def log_sequence_forecaster(spark: SparkSession, data_dir: str, kind: str = "bosque", log: str | None = None) -> tuple[DataFrame, int]:
+    """A regressor (``bosque``, a forest, or ``lineal``, ridge regression) on
+    the previous 30 min-max scaled daily counts.  Bounds come from the first
+    70% of days and samples are split 70/15/15 in time order.  Returns the
+    test-day predictions in original units and the run's number, and writes
+    the model, its bounds, and the residuals' summary and histogram."""
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import RandomForestRegressor
+
     folder = scratch_path(spark, "secuencial")
     s = S.chrono_split(usable_series(spark, data_dir), fractions=(0.7, 0.0), split="_part")
     train_days = F.col("_part") == "entrenamiento"
@@ -370,10 +371,10 @@ def next_day_sequence_forecaster(spark: SparkSession, data_dir: str) -> DataFram
     bounds = minmax_bounds(s, Y, fit_filter=train_days)
     seq = S.make_sequences(scaled, ds="fecha", y="_ys", length=30, window="_win", label="_next")
     seq = S.chrono_split(seq).join(s.select("fecha", Y), "fecha")
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.regression import RandomForestRegressor
     data = seq.withColumn("v", array_to_vector("_win"))
-    est = RandomForestRegressor(numTrees=100, maxDepth=6, seed=42, featuresCol="v", labelCol="_next")
+    columns = dict(featuresCol="v", labelCol="_next")
+    est = (RandomForestRegressor(numTrees=100, maxDepth=6, seed=42, **columns) if kind == "bosque"
+           else LinearRegression(regParam=0.01, **columns))
     train = data.filter(F.col("split") == "entrenamiento").cache()
     model = est.fit(train)
     train.unpersist()
@@ -387,6 +388,9 @@ def next_day_sequence_forecaster(spark: SparkSession, data_dir: str) -> DataFram
     M.residual_summary(scored, "real", "prediccion").write.mode("overwrite").parquet(f"{folder}/residuos")
     M.histogram(scored.select(F.col("error")), "error", 50).write.mode("overwrite").parquet(f"{folder}/histograma")
     m = M.regression_metrics(scored, "real", "prediccion")
-    log_results(metrics_to_long(m.select("mae", "rmse", "r2", "mape"), 1, "secuencial", "pronostico"),
-                f"{folder}/resultados")
-    return out
+    return out, log_run(m.select("mae", "rmse", "r2", "mape"), f"secuencial_{kind}", "pronostico", log)
+
+
+def next_day_sequence_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test day's count forecast from the 30 days before it."""
+    return log_sequence_forecaster(spark, data_dir)[0]
