@@ -156,6 +156,27 @@ def frequency_index(df: DataFrame, col: str, name: str = "indice") -> DataFrame:
     return ranked.select(col, "n", (F.col("_rank") - 1).cast("int").alias(name))
 
 
+def levels(df: DataFrame, col: str, by: str = "value", keep_last: bool = True, unknown: str = "UNKNOWN") -> DataFrame:
+    """One row with ``niveles``, the list of a text column's distinct values, in
+    code point order or, with ``by="frequency"``, by descending row count.  A
+    null counts as ``unknown``.  Without ``keep_last`` the last one is left out."""
+    counts = df.groupBy(F.coalesce(F.col(col).cast("string"), F.lit(unknown)).alias("valor")).agg(F.count(F.lit(1)).alias("n"))
+    place = F.lit(0) if by == "value" else -F.col("n")
+    ordered = counts.agg(F.array_sort(F.collect_list(F.struct(place.alias("a"), F.col("valor").alias("b")))).alias("l"))
+    last = F.size("l") - (0 if keep_last else 1)
+    return ordered.select(F.slice("l.b", F.lit(1), F.greatest(last, F.lit(0))).alias("niveles"))
+
+
+def one_hot(df: DataFrame, col: str, name: str, fitted: DataFrame | None = None, unknown: str = "UNKNOWN", **how) -> DataFrame:
+    """Add ``name``, one 0/1 element for each of the column's :func:`levels`.
+
+    ``fitted`` gives the levels of another table, such as the training rows;
+    values that it lacks, like a level left out, hold only zeros."""
+    known = fitted if fitted is not None else levels(df, col, unknown=unknown, **how)
+    value = F.coalesce(F.col(col).cast("string"), F.lit(unknown))
+    return df.crossJoin(F.broadcast(known)).withColumn(name, F.transform("niveles", lambda x: (x == value).cast("int"))).drop("niveles")
+
+
 def incident_feature_exprs(date: str = "fecha_hecho", time: str = "hora_hecho") -> dict[str, Column]:
     """Calendar and hour features of an incident row."""
     parts = calendar_parts(date)

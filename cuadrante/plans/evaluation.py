@@ -48,6 +48,41 @@ def latest_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- forecasts
 
+def best_forecast_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Future forecasts of each series' best model, chosen by its R² on
+    validation days, with its mean absolute error on test days.  One aggregate
+    per series and model serves the choice and the error."""
+    rows = forecasts(spark, data_dir).withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in ("real", "pronostico")})
+    both = F.col("real").isNotNull() & F.col("pronostico").isNotNull()
+    valid, test = (F.when(both & (F.col("split") == s), F.col("real")) for s in ("validacion", "prueba"))
+    scores = rows.groupBy("id_serie", "modelo").agg(
+        F.avg((valid - F.col("pronostico")) ** 2).alias("mse"), F.var_pop(valid).alias("var"),
+        F.avg(F.abs(test - F.col("pronostico"))).alias("mae_prueba"))
+    scores = scores.withColumn("r2_validacion", F.when(F.col("var") > 0, 1 - F.col("mse") / F.col("var")))
+    best = scores.groupBy("id_serie").agg(F.min_by(
+        F.struct("modelo", "r2_validacion", "mae_prueba"),
+        F.struct(F.col("r2_validacion").isNull().alias("a"), (-F.col("r2_validacion")).alias("b"), F.col("modelo").alias("c"))).alias("x"))
+    return (rows.filter(F.col("split") == "futuro").join(best.select("id_serie", "x.*"), ["id_serie", "modelo"])
+                .select("id_serie", "fecha", "modelo", "pronostico", "r2_validacion", "mae_prueba"))
+
+
+BEST_FORECAST_PER_SERIES_SQL = """
+WITH p AS (
+  SELECT DISTINCT ON (id_serie, modelo, fecha) id_serie, modelo, fecha, split,
+         CASE WHEN NOT isnan(real) THEN real END AS r, CASE WHEN NOT isnan(pronostico) THEN pronostico END AS f
+  FROM pronosticos),
+s AS (
+  SELECT id_serie, modelo,
+         1 - avg((r - f) ** 2) FILTER (split = 'validacion' AND f IS NOT NULL)
+             / nullif(var_pop(r) FILTER (split = 'validacion' AND f IS NOT NULL), 0) AS r2_validacion,
+         avg(abs(r - f)) FILTER (split = 'prueba') AS mae_prueba
+  FROM p GROUP BY ALL),
+b AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY id_serie ORDER BY r2_validacion DESC NULLS LAST, encode(modelo)) = 1)
+SELECT id_serie, fecha, modelo, f AS pronostico, r2_validacion, mae_prueba
+FROM p JOIN b USING (id_serie, modelo) WHERE split = 'futuro'
+"""
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, MSE, RMSE, R² and MAPE of every model on validation and test."""
     return M.regression_metrics(scored_forecasts(spark, data_dir), "real", "pronostico", ["modelo", "split"])

@@ -8,6 +8,8 @@ settings, stopping) use validation days only."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from cuadrante.operators import diagnostics, forecast as FC, metrics as M, models as MD, series as S
 from cuadrante.operators.features import minmax_bounds, minmax_inverse, minmax_scale
 from cuadrante.plans.timeseries import borough_series, city_series, supervised_table, usable_series
-from cuadrante.session import scratch_path
+from cuadrante.session import cut_lineage, scratch_path
 from cuadrante.sources.models import load_model, save_model
 from cuadrante.sources.results import log_run
 from cuadrante.sources.tables import load_table
@@ -353,6 +355,36 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return new.join(old, "fecha").select("fecha", "real", "prediccion", "prediccion_original")
 
 
+def monthly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test errors, month by month from January 2024, of a boosted forecaster
+    refitted each month on all earlier days, and of one fitted once on the days
+    before 2024.  Saves every month's model and logs every refit as a run."""
+    folder = scratch_path(spark, "reentrenamiento")
+    t = cut_lineage(_daily_17(spark, data_dir))
+    month = F.trunc("fecha", "month")
+    months = [r[0] for r in t.filter(_on_or_after(TEST_START)).select(month).distinct().orderBy(month).collect()]
+    past = t.filter(_before(TEST_START))
+
+    def refit(first):
+        train, days = t.filter(_before(str(first))), t.filter(month == F.lit(first))
+        model = MD.fit_regressor(train, FEATURES_17, Y, "gbt")
+        save_model(model, f"{folder}/{first:%Y-%m}")
+        error = MD.predict(model, days).agg(F.count(F.lit(1)), F.avg(F.abs(F.col(Y) - F.col("prediccion")))).first()
+        return first, train.count(), *error
+
+    # The fits are small and independent, so they run side by side.
+    with ThreadPoolExecutor(8) as pool:
+        fixed = pool.submit(MD.fit_regressor, past, FEATURES_17, Y, "gbt")
+        refits = list(pool.map(refit, months))
+        scored = MD.predict(fixed.result(), t.filter(_on_or_after(TEST_START)))
+    kept = {r[0]: r[1] for r in scored.groupBy(month).agg(F.avg(F.abs(F.col(Y) - F.col("prediccion")))).collect()}
+    rows = [(*r, kept[r[0]]) for r in refits]
+    for r in rows:
+        log_run(spark.createDataFrame([r[1:4]], "dias_entrenamiento long, dias long, mae double"), "gbt_mensual", "pronostico")
+    out = spark.createDataFrame(rows, "mes date, dias_entrenamiento long, dias long, mae_reentrenado double, mae_fijo double")
+    return out.withColumn("mejora", 100 * F.try_divide(F.col("mae_fijo") - F.col("mae_reentrenado"), F.col("mae_fijo")))
+
+
 # ---------------------------------------------------------- sequences
 
 def log_sequence_forecaster(spark: SparkSession, data_dir: str, kind: str = "bosque", log: str | None = None) -> tuple[DataFrame, int]:

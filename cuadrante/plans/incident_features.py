@@ -12,29 +12,17 @@ from pyspark.sql import functions as F
 from cuadrante.functions.calendar import calendar_parts, cyclical, day_part, parse_hour
 from cuadrante.functions.numeric import ratio_label
 from cuadrante.operators import features as FE
-from cuadrante.operators.joins import bounded_broadcast
+from cuadrante.operators.preparation import ENCODED, FEATURES, LABEL, fit_preparation
 from cuadrante.operators.spatial import density_grid as grid_counts, hotspots
 from cuadrante.session import cut_lineage, scratch_path
 from cuadrante.sources.files import load_dataset, save_dataset
 from cuadrante.sources.tables import load_table
 
-LABEL = "delito"
-ENCODED = ("delito", "categoria_delito", "alcaldia_hecho", "fiscalia")
-
 
 def _train():
     """Rows of the training split."""
     return F.col("split") == "entrenamiento"
 
-# Model inputs of the incident feature table, in order: 11 calendar,
-# 3 geographic, 3 hour and 3 encoded categories.
-FEATURES = [
-    "anio", "mes", "dia", "dia_semana", "trimestre", "semana_anio", "mes_sin", "mes_cos",
-    "dia_semana_sin", "dia_semana_cos", "es_fin_semana", "latitud_norm", "longitud_norm",
-    "densidad_alcaldia_norm", "hora", "hora_sin", "hora_cos", "categoria_delito_encoded",
-    "alcaldia_hecho_encoded", "fiscalia_encoded"]
-
-
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.usable(load_table(spark, data_dir, "carpetas"))
 
@@ -111,39 +99,29 @@ def standard_scale_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable incidents with split, crime type, its code ``label`` and the 20
-    features standardised on the training split (population deviation).
-
-    Fitted pieces (coordinate statistics, borough sizes, code dictionaries,
-    scaling statistics) are small tables checkpointed to the shared folder
-    and broadcast back, so the feature rows are one map over the scan."""
+    features standardised on the training split (population deviation)."""
     df = FE.random_split(FE.usable(load_table(spark, data_dir, "carpetas")), "id_carpeta")
-    base = df.select("id_carpeta", "split", *ENCODED, "latitud", "longitud",
-                     *[c.alias(n) for n, c in FE.incident_feature_exprs().items()])
-    coord = cut_lineage(base.agg(*[F.avg(c).alias(f"_mu_{c}") for c in ("latitud", "longitud")],
-                                 *[F.stddev_samp(c).alias(f"_sd_{c}") for c in ("latitud", "longitud")]))
-    sizes = cut_lineage(base.filter(_train() & F.col("alcaldia_hecho").isNotNull()).groupBy("alcaldia_hecho")
-                            .agg(F.count(F.lit(1)).alias("densidad_alcaldia")))
-    size_b = sizes.agg(F.min("densidad_alcaldia").alias("_dlo"), F.max("densidad_alcaldia").alias("_dhi"))
-    codes = cut_lineage(FE.label_dictionary(base, list(ENCODED)))
-    feats = base.crossJoin(F.broadcast(coord)).join(bounded_broadcast(sizes), "alcaldia_hecho", "left") \
-                .crossJoin(F.broadcast(size_b))
-    z = lambda c: F.when(F.col(f"_sd_{c}") == 0, 0.0).otherwise((F.col(c) - F.col(f"_mu_{c}")) / F.col(f"_sd_{c}"))
-    feats = feats.withColumns({
-        "latitud_norm": z("latitud"), "longitud_norm": z("longitud"),
-        "densidad_alcaldia_norm": F.when(F.col("densidad_alcaldia").isNull(), None)
-                                   .when(F.col("_dhi") == F.col("_dlo"), 0.0)
-                                   .otherwise((F.col("densidad_alcaldia") - F.col("_dlo")) / (F.col("_dhi") - F.col("_dlo")))})
-    feats = FE.apply_codes(feats, codes, list(ENCODED))
-    raw = feats.select("id_carpeta", "split", "delito", "categoria_delito", F.col("delito_encoded").alias("label"),
-                       *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
-    train = raw.filter(F.col("split") == "entrenamiento")
-    stats = cut_lineage(train.agg(*[F.avg(c).alias(f"_m_{c}") for c in FEATURES],
-                                  *[F.stddev_pop(c).alias(f"_s_{c}") for c in FEATURES]))
-    out = raw.crossJoin(F.broadcast(stats)).select(
-        "id_carpeta", "split", "delito", "categoria_delito", F.col("label").cast("double").alias("label"),
-        *[F.when(F.col(f"_s_{c}") == 0, 0.0).otherwise((F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).alias(c)
-          for c in FEATURES])
-    return out
+    return fit_preparation(df, _train()).apply(df, ["id_carpeta", "split", "delito", "categoria_delito"])
+
+
+def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crime types as 0/1 labels over all types, and offices as 0/1 features
+    over all but the rarest."""
+    df = _usable(spark, data_dir).select("id_carpeta", LABEL, "fiscalia")
+    df = FE.one_hot(df, LABEL, "etiqueta", by="value", keep_last=True)
+    return FE.one_hot(df, "fiscalia", "oficina", by="frequency", keep_last=False).select("id_carpeta", "etiqueta", "oficina")
+
+
+ONE_HOT_ENCODING_SQL = """
+WITH u AS (
+  SELECT id_carpeta, delito, coalesce(fiscalia, 'UNKNOWN') AS f FROM carpetas
+  WHERE latitud IS NOT NULL AND NOT isnan(latitud) AND longitud IS NOT NULL AND NOT isnan(longitud) AND fecha_hecho IS NOT NULL),
+d AS (SELECT list(delito ORDER BY encode(delito)) AS l FROM (SELECT DISTINCT delito FROM u)),
+o AS (SELECT list(f ORDER BY n DESC, encode(f)) AS l FROM (SELECT f, count(*) AS n FROM u GROUP BY f))
+SELECT id_carpeta, list_transform(d.l, lambda x: CAST(x = delito AS INT)) AS etiqueta,
+       list_transform(o.l[:len(o.l) - 1], lambda x: CAST(x = f AS INT)) AS oficina
+FROM u, d, o
+"""
 
 
 def incident_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
