@@ -26,10 +26,11 @@ from cuadrante.llm.text import split_words
 from cuadrante.session import ship_package
 
 VOCABULARY = "word_bpe_49k.json"
-# Text encoded at once, in bytes, and words remembered between batches: both
-# only bound a worker's memory.
-SLICE_BYTES = 8_000_000
-REMEMBERED_WORDS = 1_000_000
+# Text encoded at once, in bytes, and what a worker remembers between batches:
+# words, each taken for its letters and 250 bytes more, and token pairs.  Both
+# are emptied when full, which costs time but never changes a result.
+SLICE_BYTES = 4_000_000
+REMEMBERED_BYTES, REMEMBERED_PAIRS = 64_000_000, 300_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -117,6 +118,7 @@ class WordEncoder:
         self.grow_trie({t: i for t, i in vocab.items()})
         self.pairs: dict[int, bool] = {}  # by left * (size + 1) + right: encodes to itself
         self.words: dict[str, int] = {}
+        self.held = 0  # bytes that the words take
         self.runs = Runs()
 
     def grow_trie(self, vocab: dict[str, int]) -> None:
@@ -298,9 +300,12 @@ class WordEncoder:
 
     def number(self, words: list[str]) -> np.ndarray:
         """The run of token ids of each run of text without white space."""
-        if len(self.words) + len(words) > REMEMBERED_WORDS:
-            self.words, self.runs = {}, Runs()
+        if self.held > REMEMBERED_BYTES:
+            self.words, self.runs, self.held = {}, Runs(), 0
+        if len(self.pairs) > REMEMBERED_PAIRS:
+            self.pairs = {}
         new = [w for w in words if w not in self.words]
+        self.held += sum(map(len, new)) + 250 * len(new)
         if new:
             parts = self.cut(new)
             place: dict[bytes | int, int] = {}

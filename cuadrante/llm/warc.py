@@ -46,15 +46,16 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     Of equal payloads of at least 100 bytes, the one with the smallest
     ``page_id`` is stored and the others refer to it.  A null ``html`` is an
-    empty payload.  ``folder`` is one that all executors reach by the same
+    empty payload, and rows without a ``page_id`` are left out.  Every other
+    row has a record of its own, also where rows repeat an id.  ``folder`` is one that all executors reach by the same
     path or by a URI that pyarrow opens.  A task that runs again writes an
     archive of a new name; the index lists only those of tasks that ended.
     """
-    pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")).filter("page_id is not null")
     pages = pages.withColumn("digest", F.sha2("payload", 256))
     sizable = pages.filter(F.length("payload") >= LEAST_REVISIT_BYTES).select("page_id", "digest")
     first = sizable.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    again = sizable.join(first, "digest").filter("page_id > refers_to").select("page_id", "refers_to").distinct()
+    again = sizable.join(first, "digest").filter("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +78,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             out.close()
 
     ship_package(pages.sparkSession)
-    index = pages.join(again, "page_id", "left").mapInArrow(run, INDEX)
+    index = pages.join(again, ["page_id", "digest"], "left").select("page_id", "url", "payload", "digest", "refers_to").mapInArrow(run, INDEX)
     index.write.parquet(f"{folder}/index")
     return pages.sparkSession.read.parquet(f"{folder}/index")
 

@@ -11,7 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cuadrante.llm import languages, negatives, phrases
+from cuadrante.llm import bpe, languages, negatives, phrases, warc
 
 
 def plain_phrases(rows, support, most):
@@ -119,3 +119,20 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in got.values())
     none = languages.identify(docs, languages.learn(docs.limit(0)))
     assert {r[0] for r in none.select("lang_pred").collect()} == {"und"}
+
+
+def test_archives_keep_both_payloads_of_a_repeated_id(spark, tmp_path):
+    rows = [(1, "a" * 200), (2, "a" * 200), (2, "b" * 300), (2, None), (None, "c" * 200)]
+    index = warc.write_archives(spark.createDataFrame([(i, "u", h) for i, h in rows], "page_id long, url string, html string"), str(tmp_path))
+    got = sorted((r["page_id"], r["payload_bytes"], r["record_type"], r["payload"]) for r in warc.read_records(index).collect())
+    assert got == [(1, 200, "response", b"a" * 200), (2, 0, "response", b""), (2, 200, "revisit", None), (2, 300, "response", b"b" * 300)]
+
+
+def test_a_full_memory_changes_no_token(monkeypatch):
+    import pyarrow as pa
+    texts = [" ".join(f"word{i * k % 97}x{i}" for i in range(60)) for k in range(1, 8)]
+    whole = bpe.WordEncoder(bpe.vocabulary_path()).encode(pa.array(texts)).to_pylist()
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 1000)
+    monkeypatch.setattr(bpe, "REMEMBERED_PAIRS", 10)
+    small = bpe.WordEncoder(bpe.vocabulary_path())
+    assert [small.encode(pa.array([t])).to_pylist()[0] for t in texts] == whole
