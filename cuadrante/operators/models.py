@@ -13,21 +13,16 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import (FMRegressor, GBTRegressor, LinearRegression,
-                                   RandomForestRegressor)
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Regressor presets: least squares; 50 trees of depth 5 with at least 5 rows
-# per leaf; 30 boosting rounds of depth 3 on 80% of rows; the tuned boosted
-# model (800 rounds, depth 6, rate 0.02, 60% rows, 90% features per node).
+# per leaf; 30 boosting rounds of depth 3 on 80% of rows.
 REGRESSOR_PRESETS = {
     "lineal": lambda: LinearRegression(),
     "bosque": lambda: RandomForestRegressor(numTrees=50, maxDepth=5, minInstancesPerNode=5, seed=42),
     "gbt": lambda: GBTRegressor(maxIter=30, maxDepth=3, subsamplingRate=0.8, seed=42),
-    "gbt_ajustado": lambda: GBTRegressor(maxIter=800, maxDepth=6, stepSize=0.02, subsamplingRate=0.6,
-                                         featureSubsetStrategy="0.9", seed=42),
-    "fm": lambda: FMRegressor(factorSize=4, maxIter=200, stepSize=0.05, seed=42),
 }
 
 
@@ -77,9 +72,13 @@ def tree_importance(model: PipelineModel, features: Sequence[str], k: int = 15,
                     spark: SparkSession | None = None) -> DataFrame:
     """Top-k features by impurity-gain share (the model's feature
     importances, which sum to 1), ties by name."""
-    imp = last_stage(model).featureImportances.toArray()
-    rows = sorted(zip(features, (float(x) for x in imp)), key=lambda r: (-r[1], r[0]))[:k]
-    spark = spark or SparkSession.getActiveSession()
+    return rank_importance(spark or SparkSession.getActiveSession(),
+                           dict(zip(features, last_stage(model).featureImportances.toArray().tolist())), k)
+
+
+def rank_importance(spark: SparkSession, shares: dict[str, float], k: int = 15) -> DataFrame:
+    """The k inputs with the largest importance, ties by name."""
+    rows = sorted(shares.items(), key=lambda r: (-r[1], r[0]))[:k]
     return spark.createDataFrame([(i + 1, f, v) for i, (f, v) in enumerate(rows)],
                                  "rango int, feature string, importancia double")
 
@@ -128,58 +127,6 @@ def fit_gbt_early_stopping(train: DataFrame, valid: DataFrame, features: Sequenc
         budget = min(budget * 2, max_rounds)
 
 
-def random_gbt_space(trials: int, seed: int = 42) -> list[dict]:
-    """Seeded random settings: rounds 100-980 step 20, depth 3-9, rate
-    log-uniform in 0.005-0.3, row and feature fractions uniform in 0.6-1."""
-    rng = np.random.default_rng(seed)
-    space = []
-    for t in range(trials):
-        space.append({
-            "trial": t + 1,
-            "rondas": int(rng.choice(np.arange(100, 981, 20))),
-            "profundidad": int(rng.integers(3, 10)),
-            "tasa": float(np.exp(rng.uniform(np.log(0.005), np.log(0.3)))),
-            "fraccion_filas": float(rng.uniform(0.6, 1.0)),
-            "fraccion_columnas": float(rng.uniform(0.6, 1.0)),
-        })
-    return space
-
-
-def tune_gbt(train: DataFrame, valid: DataFrame, features: Sequence[str], label: str,
-             trials: int = 100, seed: int = 42, parallelism: int = 8) -> DataFrame:
-    """Random search over boosted-tree settings scored by validation R²;
-    trials are fitted concurrently (Spark runs jobs from several threads)."""
-    from concurrent.futures import ThreadPoolExecutor
-    from cuadrante.operators.metrics import regression_metrics
-
-    space = random_gbt_space(trials, seed)
-    tr = spread(train.withColumn("label", F.col(label).cast("double"))).cache()
-    va = spread(valid.withColumn("label", F.col(label).cast("double"))).cache()
-
-    def run(p):
-        est = GBTRegressor(maxIter=p["rondas"], maxDepth=p["profundidad"], stepSize=p["tasa"],
-                           subsamplingRate=p["fraccion_filas"],
-                           featureSubsetStrategy=f"{p['fraccion_columnas']:.6f}", seed=seed)
-        m = regression_pipeline(features, est).fit(tr)
-        r2 = regression_metrics(predict(m, va), label, "prediccion").first().r2
-        return {**p, "r2_validacion": float(r2) if r2 is not None else None}
-
-    try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            rows = list(pool.map(run, space))
-    finally:
-        tr.unpersist()
-        va.unpersist()
-    ok = [r for r in rows if r["r2_validacion"] is not None]
-    best = min(ok, key=lambda r: (-r["r2_validacion"], r["trial"]))["trial"] if ok else None
-    spark = train.sparkSession
-    return spark.createDataFrame(
-        [(r["trial"], r["rondas"], r["profundidad"], r["tasa"], r["fraccion_filas"], r["fraccion_columnas"],
-          r["r2_validacion"], r["trial"] == best) for r in rows],
-        "trial int, rondas int, profundidad int, tasa double, fraccion_filas double, "
-        "fraccion_columnas double, r2_validacion double, mejor boolean")
-
-
 # ---------------------------------------------------------- classification
 
 def classifier_pipeline(features: Sequence[str], estimator, label: str = "label") -> Pipeline:

@@ -9,6 +9,7 @@ settings, stopping) use validation days only."""
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import GBTRegressor, LinearRegression
@@ -16,12 +17,12 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadrante.operators import diagnostics, forecast as FC, metrics as M, models as MD, series as S
+from cuadrante.operators import boosting, diagnostics, forecast as FC, metrics as M, models as MD, series as S
 from cuadrante.operators.features import minmax_bounds, minmax_inverse, minmax_scale
 from cuadrante.plans.timeseries import borough_series, city_series, supervised_table, usable_series
 from cuadrante.session import cut_lineage, scratch_path
 from cuadrante.sources.models import load_model, save_model
-from cuadrante.sources.results import log_run
+from cuadrante.sources.results import log_run, log_trials
 from cuadrante.sources.tables import load_table
 
 TEST_START = "2024-01-01"
@@ -84,10 +85,9 @@ def daily_forecast_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_model(spark: SparkSession, data_dir: str):
-    table = supervised_table(spark, data_dir, holidays=True, day_of_month=False, mean_30=False)
-    train = table.filter(_before(TEST_START))
-    model = MD.fit_regressor(train, FEATURES_15, Y, "gbt_ajustado")
-    return table, model
+    table = cut_lineage(supervised_table(spark, data_dir, holidays=True, day_of_month=False, mean_30=False))
+    return table, boosting.fit_boosted(table.filter(_before(TEST_START)), FEATURES_15, Y, "fecha", rounds=800, depth=6,
+                                       rate=0.02, row_share=0.6, column_share=0.9)
 
 
 def daily_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def daily_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "reporte_pronostico")
     table, model = _report_model(spark, data_dir)
     cal = load_table(spark, data_dir, "festivos")
-    series = city_series(spark, data_dir)
+    series = cut_lineage(city_series(spark, data_dir))
     fc = FC.recursive_forecast(model, series, ds="fecha", y=Y, steps=12, means=(7,), day_of_month=False,
                                calendar=cal)
     test = MD.predict(model, table.filter(_on_or_after(TEST_START)))
@@ -107,7 +107,7 @@ def daily_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = city_series(spark, data_dir, fill=True)
     diagnostics.acf(filled, y=Y, nlags=50).drop("_n").write.mode("overwrite").parquet(f"{folder}/acf")
     diagnostics.decompose(filled, y=Y).write.mode("overwrite").parquet(f"{folder}/descomposicion")
-    MD.tree_importance(model, FEATURES_15, 15).write.mode("overwrite").parquet(f"{folder}/importancia")
+    MD.rank_importance(spark, model.importance()).write.mode("overwrite").parquet(f"{folder}/importancia")
     history = series.select("fecha", F.col(Y).cast("double").alias("real"))
     history.unionByName(fc.select("fecha", "pronostico"), allowMissingColumns=True) \
            .write.mode("overwrite").parquet(f"{folder}/historia_pronostico")
@@ -224,40 +224,47 @@ def _daily_17(spark: SparkSession, data_dir: str) -> DataFrame:
     return supervised_table(spark, data_dir, holidays=True)
 
 
+def _tuned_model(table: DataFrame, trials: int) -> tuple[DataFrame, boosting.BoostedTrees]:
+    """The trials of a search that learns before 2023 and scores on 2023, and
+    the best setting fitted on both. Every trial is logged as a run."""
+    spark, past = table.sparkSession, table.filter(_before(TEST_START))
+    tried = boosting.search_settings(past, FEATURES_17, Y, "fecha", _before(VALID_START), trials)
+    log_trials(tried, "trial", "gbt_busqueda", "pronostico")
+    best = tried.orderBy(F.desc("mejor"), "trial").first()
+    model = boosting.fit_boosted(past, FEATURES_17, Y, "fecha", best.rondas, best.profundidad, best.tasa,
+                                 best.fraccion_filas, best.fraccion_columnas)
+    model.save(scratch_path(spark, "gbt_ajustado"))
+    return tried, model
+
+
 def gbt_hyperparameter_search(spark: SparkSession, data_dir: str, trials: int = 100) -> DataFrame:
-    """Seeded random search of boosted-tree settings scored on 2023
-    validation days (training before 2023); test days are not touched."""
-    t = _daily_17(spark, data_dir)
-    train = t.filter(_before(VALID_START))
-    valid = t.filter(_on_or_after(VALID_START) & _before(TEST_START))
-    return MD.tune_gbt(train, valid, FEATURES_17, Y, trials=trials)
+    """Seeded random search of boosted-tree settings scored on 2023 validation
+    days (training before 2023); test days are not touched. Also logs the trials
+    and saves the best setting's model, refitted on all days before 2024."""
+    return _tuned_model(cut_lineage(_daily_17(spark, data_dir)), trials)[0]
 
 
 def daily_forecast_comparison(spark: SparkSession, data_dir: str, trials: int = 100) -> DataFrame:
     """Tuned boosted trees, the seasonal autoregression and a scaled-target
-    regressor compared on 2024 daily counts."""
-    t = _daily_17(spark, data_dir)
+    regressor compared on 2024 daily counts. Each model's errors are logged."""
+    t = cut_lineage(_daily_17(spark, data_dir))
     train, test = t.filter(_before(TEST_START)), t.filter(_on_or_after(TEST_START))
-    trials_t = gbt_hyperparameter_search(spark, data_dir, trials)
-    best = trials_t.filter("mejor").first()
-    gbt = GBTRegressor(maxIter=best.rondas, maxDepth=best.profundidad, stepSize=best.tasa,
-                       subsamplingRate=best.fraccion_filas,
-                       featureSubsetStrategy=f"{best.fraccion_columnas:.6f}", seed=42)
-    tuned = MD.predict(MD.fit_regressor(train, FEATURES_17, Y, estimator=gbt), test)
-    out = [_metrics(tuned).select(F.lit("gbt_ajustado").alias("modelo"), "*")]
     s = city_series(spark, data_dir, fill=True).withColumnRenamed(Y, "n")
     s = S.holiday_flags(s, load_table(spark, data_dir, "festivos")).withColumn(
         "is_weekend", F.dayofweek("fecha").isin(1, 7).cast("int"))
+    s = cut_lineage(s)
     design = FC.seasonal_design(s, [], "fecha", "n", SAR_EXOG, ar=(1, 2), sar=(7, 14))
     coefs = FC.fit_seasonal_ar(design, [], SAR_EXOG, SAR_LAGS, _before(TEST_START))
     sar = FC.forecast_seasonal_ar(s, coefs, [], "fecha", "n", SAR_EXOG, SAR_LAGS, TEST_START)
-    out.append(_metrics(sar.withColumnRenamed("pronostico", "prediccion"), y="real")
-               .select(F.lit("estacional").alias("modelo"), "*"))
-    out.append(_metrics(_scaled_target_predictions(train, test)).select(F.lit("escalado").alias("modelo"), "*"))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
+    forecasts = {"gbt_ajustado": MD.predict(_tuned_model(t, trials)[1], test).withColumnRenamed(Y, "real"),
+                 "estacional": sar.withColumnRenamed("pronostico", "prediccion"),
+                 "escalado": _scaled_target_predictions(train, test).withColumnRenamed(Y, "real")}
+    every = reduce(DataFrame.unionByName, [f.select(F.lit(name).alias("modelo"), "real", "prediccion")
+                                           for name, f in forecasts.items()])
+    errors = cut_lineage(_metrics(every, "real", ["modelo"]))
+    for name in forecasts:
+        log_run(errors.filter(F.col("modelo") == name).drop("modelo"), name, "pronostico")
+    return errors
 
 
 def _scaled_target_predictions(train: DataFrame, test: DataFrame) -> DataFrame:

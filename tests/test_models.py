@@ -111,7 +111,7 @@ def test_seasonal_ar_recovers_weekly_pattern(spark):
     assert r.n == 60 and r.mae < 3
 
 
-def test_early_stopping_and_search_ranges(spark):
+def test_early_stopping(spark):
     s = _planted_series(spark, 200)
     table = S.supervised_features(s, keys=["k"])
     feats = S.feature_columns(table, keys=["k"])
@@ -119,11 +119,6 @@ def test_early_stopping_and_search_ranges(spark):
     _, stop, best, va = MD.fit_gbt_early_stopping(table.filter(cut), table.filter(~cut), feats, "n",
                                                   patience=3, max_rounds=40, first=10, maxDepth=2)
     assert best <= stop <= 40
-    trials = MD.tune_gbt(table.filter(cut), table.filter(~cut), feats, "n", trials=2, parallelism=2).collect()
-    for t in trials:
-        assert 100 <= t.rondas <= 980 and t.rondas % 20 == 0 and 3 <= t.profundidad <= 9
-        assert 0.005 <= t.tasa <= 0.3 and 0.6 <= t.fraccion_filas <= 1 and 0.6 <= t.fraccion_columnas <= 1
-    assert sum(t.mejor for t in trials) == 1
 
 
 def test_density_curve_integrates_to_one(spark):
