@@ -38,12 +38,18 @@ def write_version(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_dir}/lote={batch_id}")
 
 
+def finished_versions(spark: SparkSession, table_dir: str) -> dict[int, tuple[str, int]]:
+    """The complete tables below ``table_dir`` by batch, each with its path and
+    the time when it was complete, in milliseconds."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/lote=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    tables = {f.getPath().getParent(): f.getModificationTime() for f in found}
+    return {int(p.getName().removeprefix("lote=")): (p.toString(), time) for p, time in tables.items()}
+
+
 def read_newest(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table of the last batch that finished writing."""
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/lote=*/_SUCCESS")
-    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
-    newest = max((f.getPath().getParent() for f in found), key=lambda p: int(p.getName().removeprefix("lote=")))
-    return spark.read.parquet(newest.toString())
+    return spark.read.parquet(max(finished_versions(spark, table_dir).items())[1][0])
 
 
 def run_alerts(spark: SparkSession, source_dir: str, schema: StructType, checkpoint_dir: str, table_dir: str,
