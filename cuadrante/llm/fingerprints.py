@@ -13,9 +13,6 @@ bin keeps its own sample: 64 samples for four draws a shingle.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,10 +47,33 @@ def drawn(shingle: Column, weight: Column, draw: int) -> tuple[Column, Column]:
     return F.shiftrightunsigned(one, 60).cast("int"), F.ln(c) - r * (1 + t - b)
 
 
+def row_fingerprints(df: DataFrame, keys: list[str], text: str = "text", name: str = "fingerprint", size: int = SHINGLE_WORDS) -> DataFrame:
+    """``keys``, which must tell rows apart, and the fingerprint of every whole
+    text: eight hexadecimal digits for each sample.  Equal texts have equal
+    fingerprints; null and empty texts, and those of white space only, have an
+    empty one.
+
+    Rows that lie in partitions by some of ``keys`` already are not shuffled.
+    Names of keys must not begin with an underscore."""
+    base = df.select(*keys, words(F.lower(F.coalesce(F.col(text), F.lit("")))).alias("_words")).select(*keys, shingles(F.col("_words"), size).alias("_all"))
+    base = base.select(*keys, "_all", F.array_distinct("_all").alias("_own"))
+    ordered = base.select(*keys, "_own", F.when(F.size("_own") < F.size("_all"), F.sort_array("_all")).alias("_sorted"))
+    first = F.filter(F.sequence(F.lit(0), F.size("_sorted") - 1), lambda i: (i == 0) | (F.col("_sorted")[i] != F.get("_sorted", i - 1)))
+    ordered = ordered.select("*", F.when(F.col("_sorted").isNotNull(), first).alias("_first"))
+    counted = F.transform("_first", lambda i, j: F.struct(F.col("_sorted")[i].alias("_shingle"), (F.coalesce(F.get("_first", j + 1), F.size("_sorted")) - i).alias("_weight")))
+    single = F.transform("_own", lambda x: F.struct(x.alias("_shingle"), F.lit(1).alias("_weight")))
+    rows = ordered.select(*keys, F.inline_outer(F.when(F.col("_first").isNotNull(), counted).otherwise(single)))
+    draws = [drawn(F.col("_shingle"), F.col("_weight"), d) for d in range(DRAWS)]
+    rows = rows.select(*keys, *[F.when(F.col("_shingle").isNotNull(), x).alias(f"{kind}{d}") for d, pair in enumerate(draws) for kind, x in zip(("_bin", "_value"), pair)])
+    least = rows.groupBy(*keys).agg(*[F.min(F.when(F.col(f"_bin{d}") == b, F.col(f"_value{d}"))).alias(f"_{d}_{b}") for d in range(DRAWS) for b in range(BINS)])
+    samples = F.array(*[F.col(f"_{d}_{b}") for d in range(DRAWS) for b in range(BINS)])
+    sample = lambda x: F.when(x.isNull(), F.lit(EMPTY)).otherwise(F.lpad(F.hex(F.xxhash64(x).bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
+    digits = F.when(F.exists(samples, lambda x: x.isNotNull()), F.array_join(F.transform(samples, sample), "")).otherwise("")
+    return least.select(*keys, digits.alias(name))
+
+
 def fingerprint(df: DataFrame, text: str = "text", name: str = "fingerprint", size: int = SHINGLE_WORDS) -> DataFrame:
-    """Add the fingerprint of every whole text: eight hexadecimal digits for
-    each sample.  Equal texts have equal fingerprints; null and empty texts,
-    and those of white space only, have an empty one.
+    """Add every whole text's fingerprint, as ``row_fingerprints`` makes it.
 
     The text column is dropped, so that no text is shuffled; a column called
     ``name`` is replaced, and all others pass unchanged.
@@ -61,22 +81,10 @@ def fingerprint(df: DataFrame, text: str = "text", name: str = "fingerprint", si
     # Texts are known by two hashes and their length.
     value = F.coalesce(F.col(text), F.lit(""))
     key = F.struct(F.xxhash64(value).alias("a"), F.xxhash64(value, F.lit(1)).alias("b"), F.length(value).alias("n"))
-    base = df.select(key.alias("key"), words(F.lower(value)).alias("words")).select("key", shingles(F.col("words"), size).alias("all"))
-    base = base.select("key", "all", F.array_distinct("all").alias("own"))
-    ordered = base.select("key", "all", "own", F.when(F.size("own") < F.size("all"), F.sort_array("all")).alias("sorted"))
-    first = F.filter(F.sequence(F.lit(0), F.size("sorted") - 1), lambda i: (i == 0) | (F.col("sorted")[i] != F.get("sorted", i - 1)))
-    ordered = ordered.select("key", "own", "sorted", F.when(F.col("sorted").isNotNull(), first).alias("first"))
-    counted = F.transform("first", lambda i, j: F.struct(F.col("sorted")[i].alias("shingle"), (F.coalesce(F.get("first", j + 1), F.size("sorted")) - i).alias("weight")))
-    single = F.transform("own", lambda x: F.struct(x.alias("shingle"), F.lit(1).alias("weight")))
-    rows = ordered.select("key.*", F.inline(F.when(F.col("first").isNotNull(), counted).otherwise(single)))
-    draws = [drawn(F.col("shingle"), F.col("weight"), d) for d in range(DRAWS)]
-    rows = rows.select("a", "b", "n", *[x.alias(f"{name}{d}") for d, pair in enumerate(draws) for name, x in zip(("bin", "value"), pair)])
-    least = rows.groupBy("a", "b", "n").agg(*[F.min(F.when(F.col(f"bin{d}") == b, F.col(f"value{d}"))).alias(f"s{d}_{b}") for d in range(DRAWS) for b in range(BINS)])
-    sample = lambda x: F.when(x.isNull(), F.lit(EMPTY)).otherwise(F.lpad(F.hex(F.xxhash64(x).bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
-    digits = F.concat(*[sample(F.col(f"s{d}_{b}")) for d in range(DRAWS) for b in range(BINS)])
-    prints = least.select(F.struct("a", "b", "n").alias("key"), digits.alias("print"))
+    prints = row_fingerprints(df.select(key.alias("key"), value.alias("text")).select("key.*", "text"), ["a", "b", "n"], name="print", size=size)
     kept = [c for c in df.columns if c not in (text, name)]
     held = df.select(F.struct(*kept).alias("row"), key.alias("key"))
+    prints = prints.select(F.struct("a", "b", "n").alias("key"), "print")
     return held.join(prints, "key", "left").select(*[F.col("row")[c].alias(c) for c in kept], F.coalesce("print", F.lit("")).alias(name))
 
 
@@ -84,7 +92,8 @@ def likeness(a: Column, b: Column) -> Column:
     """The share of equal samples of two fingerprints among those that either
     has: an estimate of their texts' generalised Jaccard similarity.  Two
     empty fingerprints are alike."""
-    parts = [(F.substring(a, 8 * k + 1, 8), F.substring(b, 8 * k + 1, 8)) for k in range(SAMPLES)]
-    either = reduce(add, [((x != EMPTY) | (y != EMPTY)).cast("int") for x, y in parts])
-    same = reduce(add, [((x != EMPTY) & (x == y)).cast("int") for x, y in parts])
+    part = lambda x, k: F.substring(x, 8 * k + 1, F.lit(8))
+    samples = F.sequence(F.lit(0), F.lit(SAMPLES - 1))
+    either = F.size(F.filter(samples, lambda k: (part(a, k) != EMPTY) | (part(b, k) != EMPTY)))
+    same = F.size(F.filter(samples, lambda k: (part(a, k) != EMPTY) & (part(a, k) == part(b, k))))
     return F.when(a == b, F.lit(1.0)).when((a == "") | (b == ""), F.lit(0.0)).otherwise(same / either.cast("double"))
