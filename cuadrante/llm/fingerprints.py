@@ -64,11 +64,11 @@ def row_fingerprints(df: DataFrame, keys: list[str], text: str = "text", name: s
     single = F.transform("_own", lambda x: F.struct(x.alias("_shingle"), F.lit(1).alias("_weight")))
     rows = ordered.select(*keys, F.inline_outer(F.when(F.col("_first").isNotNull(), counted).otherwise(single)))
     draws = [drawn(F.col("_shingle"), F.col("_weight"), d) for d in range(DRAWS)]
-    rows = rows.select(*keys, *[F.when(F.col("_shingle").isNotNull(), x).alias(f"{kind}{d}") for d, pair in enumerate(draws) for kind, x in zip(("_bin", "_value"), pair)])
-    least = rows.groupBy(*keys).agg(*[F.min(F.when(F.col(f"_bin{d}") == b, F.col(f"_value{d}"))).alias(f"_{d}_{b}") for d in range(DRAWS) for b in range(BINS)])
+    rows = rows.select(*keys, "_shingle", *[x.alias(f"{kind}{d}") for d, pair in enumerate(draws) for kind, x in zip(("_bin", "_value"), pair)])
+    least = rows.groupBy(*keys).agg(F.count("_shingle").alias("_shingles"), *[F.min(F.when(F.col(f"_bin{d}") == b, F.col(f"_value{d}"))).alias(f"_{d}_{b}") for d in range(DRAWS) for b in range(BINS)])
     samples = F.array(*[F.col(f"_{d}_{b}") for d in range(DRAWS) for b in range(BINS)])
     sample = lambda x: F.when(x.isNull(), F.lit(EMPTY)).otherwise(F.lpad(F.hex(F.xxhash64(x).bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
-    digits = F.when(F.exists(samples, lambda x: x.isNotNull()), F.array_join(F.transform(samples, sample), "")).otherwise("")
+    digits = F.when(F.col("_shingles") > 0, F.array_join(F.transform(samples, sample), "")).otherwise("")
     return least.select(*keys, digits.alias(name))
 
 
