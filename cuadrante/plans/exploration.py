@@ -60,7 +60,7 @@ def numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of the first five numeric columns, one pass."""
-    return profile.approx_quartiles(_carpetas(spark, data_dir), err=0.01)
+    return profile.approx_quartiles(_carpetas(spark, data_dir))
 
 
 def exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
