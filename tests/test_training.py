@@ -134,3 +134,7 @@ def test_late_rows_withdraw_alerts(spark, tmp_path):
     late = [r if r[1] != day(20) else ("A", day(20), 60) for r in busy]
     write_version(borough_alerts(table(late)), str(tmp_path), 10)
     assert read_newest(spark, str(tmp_path)).collect() == []  # day 20 has no 30 days before it
+
+
+def test_large_tables_get_longer_parts_before_more_of_them():
+    assert [N.number_of_parts(n) for n in (0, 1, 25_001, 300_000, 10_000_000, 60_000_000)] == [1, 1, 2, 12, 12, 60]
