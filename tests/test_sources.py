@@ -74,3 +74,10 @@ def test_size_estimate_counts_every_row(spark):
     df = spark.createDataFrame([(1, "a"), (2, None)], "id int, v string")
     r = profile.estimate_size(df).first()
     assert r.filas == 2 and r.caracteres == len('{"id":1,"v":"a"}') + len('{"id":2}')
+
+
+def test_csv_files_end_at_the_row_limit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "CSV_ROWS", 10)
+    files.write_csv(spark.range(35).coalesce(1), str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("part-*.csv"))) == 4
+    assert files.read_csv(spark, str(tmp_path / "csv"), schema="id long").count() == 35
