@@ -71,13 +71,11 @@ def null_profile(df: DataFrame) -> DataFrame:
 def completeness(df: DataFrame) -> DataFrame:
     """Cells, null cells, completeness and uniqueness percentages.
 
-    One scan and one shuffle: rows are grouped into distinct rows with their
-    counts, and null cells are summed from the groups weighted by count."""
+    Null cells are summed in a scan of their own, so that only the rows'
+    fingerprints are grouped."""
     cols = df.columns
-    groups = duplicate_groups(df)
-    nulls = [F.sum(F.when(F.col(c).isNull(), F.col("veces")).otherwise(0)).alias(f"_c{i}") for i, c in enumerate(cols)]
-    stats = groups.agg(F.sum("veces").cast("bigint").alias("filas"), F.count(F.lit(1)).alias("filas_distintas"),
-                       *nulls)
+    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_c{i}") for i, c in enumerate(cols)])
+    stats = duplicate_groups(df).agg(F.sum("veces").cast("bigint").alias("filas"), F.count(F.lit(1)).alias("filas_distintas")).crossJoin(nulls)
     ncols = len(cols)
     null_cells = sum((F.col(f"_c{i}") for i in range(ncols)), F.lit(0))
     with_nulls = sum(((F.col(f"_c{i}") > 0).cast("int") for i in range(ncols)), F.lit(0))
@@ -91,15 +89,21 @@ def completeness(df: DataFrame) -> DataFrame:
         "filas_distintas", pct("filas_distintas", "filas").alias("unicidad"))
 
 
-def duplicate_groups(df: DataFrame) -> DataFrame:
-    """Every distinct row with its number of appearances (grouping compares
-    null to null and NaN to NaN)."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("veces"))
+def duplicate_groups(df: DataFrame, show: Sequence[str] = ()) -> DataFrame:
+    """The ``show`` columns of every distinct row with its number of appearances
+    (null equals null and NaN equals NaN).
+
+    Rows are told apart by 128 bits of hashes over all columns, so a task's
+    memory doesn't depend on how wide they are. Hashes skip nulls, so whether a
+    value is null is hashed too."""
+    cells = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
+    marks = [F.xxhash64(F.lit(k), *cells).alias(f"_h{k}") for k in range(2)]
+    return df.select(*show, *marks).groupBy(*show, "_h0", "_h1").agg(F.count(F.lit(1)).alias("veces")).drop("_h0", "_h1")
 
 
 def duplicate_rows(df: DataFrame, show: Sequence[str]) -> DataFrame:
     """Rows that appear more than once, with ``show`` columns and the count."""
-    return duplicate_groups(df).filter(F.col("veces") > 1).select(*show, "veces")
+    return duplicate_groups(df, show).filter(F.col("veces") > 1)
 
 
 def duplicate_report(df: DataFrame) -> DataFrame:

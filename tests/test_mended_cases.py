@@ -60,3 +60,13 @@ def test_boroughs_with_short_series_keep_a_row_without_orders(spark, small_dir,
     out = forecasting.arima_order_selection(spark, str(tmp_path)).collect()
     assert sum(r.elegido for r in out if r.alcaldia == longest) == 1
     assert [(r.p, r.q, r.elegido) for r in out if r.alcaldia == short] == [(None, None, None)]
+
+
+def test_duplicates_are_grouped_without_their_wide_columns(spark):
+    rows = [(1, None, "a", 0.0), (1, "a", None, 0.0), (1, "a", None, -0.0), (1, "a", None, float("nan")), (1, "a", None, float("nan")), (1, None, None, None)]
+    df = spark.createDataFrame(rows, "id int, x string, y string, z double")
+    groups = profile.duplicate_groups(df, ["id"])
+    assert groups.columns == ["id", "veces"]
+    assert sorted(r["veces"] for r in groups.collect()) == [1, 1, 2, 2]
+    whole = profile.completeness(df).first()
+    assert (whole["filas"], whole["filas_distintas"], whole["celdas_nulas"], whole["columnas_con_nulos"]) == (6, 4, 8, 3)
