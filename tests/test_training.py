@@ -60,6 +60,16 @@ def test_saved_training_continues_as_if_never_stopped(spark, tmp_path, rings):
     assert np.allclose(whole.now, again.now) and np.allclose(whole.history, again.history)
 
 
+def test_training_ends_although_every_pass_gains_a_little(spark, monkeypatch, rings):
+    sizes = []
+    monkeypatch.setattr(N, "FIRST_CYCLE", 10)
+    monkeypatch.setattr(N, "one_pass", lambda train, state, rate, *_: sizes.append(rate) or state)
+    monkeypatch.setattr(N, "evaluate", lambda rows, state: dict.fromkeys((True, False), (1 + sizes[-1] + 1e-6 / len(sizes), 0.5, 0.5)))
+    state = N.train_network(*rings, ["a", "b"], 3, hidden=(4,), rate=0.1, most=300)
+    assert len(state.history) == 20 and state.best_epoch == 10
+    assert sizes[0] == sizes[10] == 0.1 and sizes[9] < 0.003 and sizes[19] > 0.05
+
+
 def test_jobs_that_log_at_once_lose_no_row(spark, tmp_path):
     log = str(tmp_path / "log")
     old = [(1, "gbt", "pronostico", "prueba", "r2", 0.5, dt.datetime(2024, 1, 1)), (2, "red", "pronostico", "prueba", "r2", float("nan"), dt.datetime(2024, 1, 1)),
