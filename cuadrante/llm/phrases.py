@@ -1,13 +1,11 @@
 """Phrases whose words occur together far more often than chance has it.
 
-Each shard of the texts is mined alone, at a local support that is its share of
-half the support, growing phrases word by word from shorter frequent ones.  A
-phrase that reaches the support in all texts exceeds these local supports, taken
-together, by at least the other half.  So the shards add up by how much each of
-their phrases exceeds the local support, and the phrases that reach half the
-support are then counted in all texts.  The sums are kept by the phrases' hashes
-in a table whose size does not depend on the texts; a phrase that comes through
-by an accident of hashing is counted too and falls at the support.
+Only phrases that can reach the support are counted exactly.  To find them, all
+texts' phrases of one and two words are first added up by their hashes, in a table
+of sums whose size goes by the number of words.  Longer phrases are then added up
+in the same way, but only where all their word pairs came through: most places of
+a text drop out here, so the sums stay apart however large the texts are.  A phrase
+that comes through by an accident of hashing is counted too and falls at the support.
 """
 
 from __future__ import annotations
@@ -32,10 +30,12 @@ SHARD_BYTES = 16 << 20
 TASK_BYTES, HELD_PHRASES = 1 << 30, 1_500_000
 # Rows that a task hands on at once.
 ROWS = 100_000
-# Sums by hash, and how many of them one row holds.  As bits, they go to every
-# task in 4 MB.  They are told apart well up to some billions of words; beyond
-# that, more phrases are counted than need be.
-SUMS, SUMS_IN_ROW = 1 << 25, 1 << 12
+# A sum by hash for so many words, and the fewest and most sums: a task holds all of
+# them, at one byte each.  They are told apart well up to some ten billion words;
+# beyond that, more phrases are counted than need be.
+WORDS_PER_SUM, FEWEST_SUMS, MOST_SUMS = 16, 1 << 16, 1 << 27
+# How many sums one row holds.
+SUMS_IN_ROW = 1 << 14
 
 # What each byte becomes: letters A-Z lose their case, a tab parts words like a
 # space, and .,;:!? and the bytes 10 to 13 part pieces like a line feed.
@@ -131,13 +131,60 @@ def hashes(dictionary: pa.StringArray) -> np.ndarray:
     return np.add.reduceat((data + np.uint64(1)) * powers[inside], borders[:-1] - borders[0])
 
 
-def hash_of(lang: str, word_hash: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
-    """The hash of the phrase of ``length`` words at each place."""
+def number_of_sums(words: int) -> int:
+    return min(MOST_SUMS, max(FEWEST_SUMS, 1 << (words // WORDS_PER_SUM).bit_length()))
+
+
+def hash_of(lang: str, word_hash: np.ndarray, places: np.ndarray, length: int, sums: int) -> np.ndarray:
+    """The place among ``sums`` of the phrase of ``length`` words at each place."""
     mixed = np.full(len(places), int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little"), np.uint64)
     for k in range(length):
         mixed = (mixed ^ word_hash[places + k]) * np.uint64(0xBF58476D1CE4E5B9)
         mixed ^= mixed >> np.uint64(29)
-    return (mixed % np.uint64(SUMS)).astype(np.int64)
+    return (mixed % np.uint64(sums)).astype(np.int64)
+
+
+def known(bits: np.ndarray, lang: str, word_hash: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """Whether the phrases' sums have their bit set."""
+    bit = hash_of(lang, word_hash, places, length, 8 * len(bits))
+    return bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
+
+
+def reaching(docs: DataFrame, support: int, shortest: int, longest: int, bits: np.ndarray) -> np.ndarray:
+    """``bits`` and those of all sums of phrases of ``shortest`` to ``longest``
+    words that reach the support.  Of shorter phrases, ``bits`` has them already."""
+    shared, size, kind = docs.sparkSession.sparkContext.broadcast(bits), 8 * len(bits), np.min_scalar_type(support)
+
+    def mine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size, kind)
+        for lang, texts in shards(batches):
+            words, fresh = words_of(texts)
+            if len(words):
+                word_hash = hashes(words.dictionary)[words.indices.to_numpy()]
+
+                def keep(length: int, places: np.ndarray, count: np.ndarray) -> np.ndarray:
+                    return known(shared.value, lang, word_hash, places, length) if length < shortest else count > 0
+
+                for length, places, found in grow(words.indices.to_numpy(), fresh, longest, keep):
+                    if length >= shortest and len(places):
+                        code = hash_of(lang, word_hash, places, length, size)
+                        order = np.argsort(code)
+                        code, start = np.unique(code[order], return_index=True)
+                        sums[code] = np.minimum(sums[code] + np.add.reduceat(found[order], start), support)
+        rows = sums.reshape(-1, SUMS_IN_ROW)
+        for at in range(0, len(rows), 1024):
+            some = at + np.flatnonzero(rows[at:at + 1024].any(1))
+            yield from parts(pa.table({"row": some, "sums": pa.array([rows[i].tobytes() for i in some], pa.binary())}))
+
+    def reach(key: tuple, table: pa.Table) -> pa.Table:
+        sums = sum(np.frombuffer(x, kind).astype(np.int64) for x in table["sums"].to_pylist())
+        return pa.table({"row": table["row"][:1], "bits": [np.packbits(sums >= support, bitorder="little").tobytes()]})
+
+    found = bits.copy().reshape(-1, SUMS_IN_ROW // 8)
+    for row, some in docs.mapInArrow(mine, "row long, sums binary").groupBy("row").applyInArrow(reach, "row long, bits binary").collect():
+        found[row] |= np.frombuffer(some, np.uint8)
+    shared.unpersist()
+    return found.ravel()
 
 
 def frequent(docs: DataFrame, support: int, longest: int) -> tuple[DataFrame, DataFrame]:
@@ -153,65 +200,33 @@ def frequent(docs: DataFrame, support: int, longest: int) -> tuple[DataFrame, Da
         for lang, texts in shards(batches):
             yield pa.RecordBatch.from_pydict({"lang": [lang], "n": [len(borders_of(texts)[1])], "size": [pc.sum(pc.binary_length(texts)).as_py()]})
 
+    docs = docs.select("lang", "text")
     totals = cut_lineage(docs.mapInArrow(measure, "lang string, n long, size long").groupBy("lang").agg(F.sum("n").alias("n"), F.sum("size").alias("size")).filter("n > 0"))
-    size = totals.agg(F.sum("size")).first()[0] or 0
+    words, size = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("size"), F.lit(0))).first()
     # Few tasks add up the counts of many shards.
-    docs = docs.coalesce(max(spark.sparkContext.defaultParallelism, size // TASK_BYTES + 1)).join(F.broadcast(totals.select("lang", "n")), "lang")
-
-    shared, rest = support // 2, support - support // 2
-    kind = np.uint8 if rest < 256 else np.int64
-
-    def mine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, sums = {}, np.zeros(SUMS, kind)
-
-        def noted() -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                total.update(zip(batch.column("lang").to_pylist(), batch.column("n").to_pylist()))
-                yield batch.select(["lang", "text"])
-
-        for lang, texts in shards(noted()):
-            words, fresh = words_of(texts)
-            if len(words):
-                local, word_hash = shared * len(words) // total[lang], hashes(words.dictionary)[words.indices.to_numpy()]
-                for length, places, found in grow(words.indices.to_numpy(), fresh, longest, lambda length, places, count: count > local):
-                    code = hash_of(lang, word_hash, places, length)
-                    order = np.argsort(code)
-                    code, start = np.unique(code[order], return_index=True)
-                    if len(code):
-                        sums[code] = np.minimum(sums[code] + np.add.reduceat(found[order] - local, start), rest)
-        rows = sums.reshape(-1, SUMS_IN_ROW)
-        some = np.flatnonzero(rows.any(1))
-        yield from parts(pa.table({"row": some, "sums": pa.array([rows[i].tobytes() for i in some], pa.binary())}))
-
-    def reach(key: tuple, table: pa.Table) -> pa.Table:
-        sums = sum(np.frombuffer(x, kind).astype(np.int64) for x in table["sums"].to_pylist())
-        return pa.table({"row": table["row"][:1], "bits": [np.packbits(sums >= rest, bitorder="little").tobytes()]})
+    docs = docs.coalesce(max(spark.sparkContext.defaultParallelism, size // TASK_BYTES + 1))
 
-    found = np.zeros((SUMS // SUMS_IN_ROW, SUMS_IN_ROW // 8), np.uint8)
-    for row, bits in docs.mapInArrow(mine, "row long, sums binary").groupBy("row").applyInArrow(reach, "row long, bits binary").collect():
-        found[row] = np.frombuffer(bits, np.uint8)
-    union = spark.sparkContext.broadcast(found.ravel())
+    bits = np.zeros(number_of_sums(words) // 8, np.uint8)
+    for shortest, most in ((1, min(2, longest)), (3, longest)):
+        if shortest <= most:
+            bits = reaching(docs, support, shortest, most, bits)
+    union = spark.sparkContext.broadcast(bits)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         added, new = None, []
-        for lang, texts in shards(b.select(["lang", "text"]) for b in batches):
+        for lang, texts in shards(batches):
             words, fresh = words_of(texts)
             if len(words):
                 index, names = words.indices.to_numpy(), words.dictionary
                 word_hash = hashes(names)[index]
-
-                def known(length: int, places: np.ndarray, _) -> np.ndarray:
-                    bit = hash_of(lang, word_hash, places, length)
-                    return union.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
-
-                for length, places, found in grow(index, fresh, longest, known):
+                for length, places, found in grow(index, fresh, longest, lambda length, places, _: known(union.value, lang, word_hash, places, length)):
                     phrase = pc.binary_join_element_wise(*[names.take(pa.array(index[places + k])) for k in range(length)], " ")
                     new.append(pa.table({"lang": pa.repeat(lang, len(places)), "phrase": phrase, "words": np.full(len(places), length, np.int32), "f": found}))
-            if sum(map(len, new)) >= HELD_PHRASES:
-                added, new = add_up(new, added), []
-                if len(added) >= HELD_PHRASES:
-                    yield from parts(added)
-                    added = None
+                    if sum(map(len, new)) >= HELD_PHRASES:
+                        added, new = add_up(new, added), []
+                        if len(added) >= HELD_PHRASES:
+                            yield from parts(added)
+                            added = None
         if new or added:
             yield from parts(add_up(new, added))
 

@@ -8,6 +8,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,24 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, shard):
     assert sorted(map(tuple, got.collect())) == want and len(want) > 60
 
 
+def test_rare_phrases_are_not_counted_in_large_tables(spark, monkeypatch):
+    """Many shards with few of the words each, made up for the test."""
+    draw, shards = np.random.default_rng(1), phrases.shards
+    monkeypatch.setattr(phrases, "shards", lambda batches: (shard for b in batches for at in range(0, b.num_rows, 10) for shard in shards([b.slice(at, 10)])))
+    rows = [("en", " ".join(f"w{k}" for k in draw.integers(0, 200, 2000))) for _ in range(600)]
+    seen, add_up = spark.sparkContext.accumulator(0), phrases.add_up
+
+    def counted(new, added):
+        seen.add(sum(map(len, new)))
+        return add_up(new, added)
+
+    monkeypatch.setattr(phrases, "add_up", counted)
+    found, _ = phrases.frequent(spark.createDataFrame(rows, "lang string, text string"), 100, 5)
+    assert found.count() == 200
+    # Pairs occur some 30 times and longer phrases hardly twice, so hardly any is looked at again.
+    assert 0 < seen.value < 50_000
+
+
 def test_no_documents_have_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
@@ -100,7 +119,6 @@ def test_phrase_counts_equal_plain_parsing():
     samples = {"a": text(900, b"abcd"), "b": text(700, b"bcde"), "c": b"x"}
     texts = [b"", b"a", b"zz", text(1300, b"abcdez"), samples["a"][100:400], text(512, b"bc")]
     parser = languages.Parser(samples)
-    import numpy as np
     got = parser.phrases(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
     assert got.tolist() == [[plain_parse(t, samples[name]) for name in "abc"] for t in texts]
 
