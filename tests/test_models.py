@@ -142,3 +142,23 @@ def test_supplied_predictor_scores_in_batches(spark):
 
     out = MD.score_with_function(df, ["a", "b"], make_predict).collect()
     assert all(r.prediccion == pytest.approx(0.5 * r.a + 0.25 * r.b) for r in out)
+
+
+@pytest.mark.parametrize("penalty", [0.0, 0.01])
+def test_logistic_fit_ends_at_the_optimum_in_few_passes(spark, penalty):
+    """Rows with nearly equal inputs and rare classes, made up for the test."""
+    from pyspark.ml.classification import LogisticRegression
+
+    from cuadrante.operators import logistic, models
+
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(30_000, 3))
+    x[:, 1] = x[:, 0] + 0.05 * x[:, 1]
+    x = (x - x.mean(0)) / x.std(0)
+    scores = x @ draw.normal(size=(3, 4)) + [3, 0, 0, -2] + draw.gumbel(size=(30_000, 4))
+    rows = spark.createDataFrame([(*map(float, a), int(b)) for a, b in zip(x, scores.argmax(1))], "a double, b double, c double, label int").cache()
+    names = ["a", "b", "c"]
+    found, steps = logistic.fit_logistic(logistic.dealt(rows, names).cache(), names, 4, penalty)
+    exact = models.classifier_pipeline(names, LogisticRegression(family="multinomial", regParam=penalty, maxIter=2000, tol=1e-10)).fit(rows)
+    loss = [models.class_loss_accuracy(m, rows, 4)[0] for m in (found, exact)]
+    assert abs(loss[0] - loss[1]) < 1e-3 and steps <= 12
