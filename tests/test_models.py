@@ -162,3 +162,15 @@ def test_logistic_fit_ends_at_the_optimum_in_few_passes(spark, penalty):
     exact = models.classifier_pipeline(names, LogisticRegression(family="multinomial", regParam=penalty, maxIter=2000, tol=1e-10)).fit(rows)
     loss = [models.class_loss_accuracy(m, rows, 4)[0] for m in (found, exact)]
     assert abs(loss[0] - loss[1]) < 1e-3 and steps <= 12
+
+
+def test_cases_with_all_classes_in_one_row_are_judged_without_a_shuffle(spark):
+    nan = float("nan")
+    rows = [(1, "a", [0.2, 0.5, 0.3]), (2, "b", [0.4, 0.2, 0.4]), (3, None, [0.1, 0.1, 0.8]), (4, "unknown", [0.6, 0.3, 0.1]),
+            (5, "c", [None, None, None]), (6, "c", [None, 0.7, 0.3]), (7, "b", [nan, 0.5, 0.5])]
+    wide = spark.createDataFrame(rows, "fila long, clase_real string, probabilidad array<double>").selectExpr("*", "'prueba' as split", "array('c', 'b', 'a') as clase")
+    long = wide.selectExpr("fila", "clase_real", "split", "inline(arrays_zip(clase, probabilidad))")
+    found, expected = M.case_table(wide, ["fila"]), M.case_table(long, ["fila"])
+    assert found.schema.names == expected.schema.names
+    assert str(sorted(found.collect())) == str(sorted(expected.collect()))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
